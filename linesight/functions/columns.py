@@ -72,8 +72,25 @@ def finite_sql(expr: str) -> str:
 
 
 def complete_sql(columns: Sequence[str]) -> str:
-    """SQL test that none of ``columns`` is NULL or NaN."""
-    return balanced_sql("AND", [present_sql(c) for c in columns], "true")
+    """SQL test that none of ``columns`` is NULL or NaN.
+
+    One array predicate rather than a conjunction: the optimizer splits and
+    re-chains conjunctions, which over a thousand columns nests too deeply.
+    """
+    if not columns:
+        return "true"
+    return f"NOT exists({double_array_sql(columns)}, x -> x IS NULL OR isnan(x))"
+
+
+def missing_count_sql(columns: Sequence[str]) -> str:
+    """Number of NULL or NaN cells among ``columns``."""
+    if not columns:
+        return "0"
+    return f"size(filter({double_array_sql(columns)}, x -> x IS NULL OR isnan(x)))"
+
+
+def double_array_sql(columns: Sequence[str]) -> str:
+    return "array(" + ", ".join(f"CAST({q(c)} AS DOUBLE)" for c in columns) + ")"
 
 
 def chunked_aggregate(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesight.functions import rowstats
-from linesight.functions.columns import balanced_sql, chunked_aggregate, missing_sql, q
+from linesight.functions.columns import chunked_aggregate, missing_count_sql, missing_sql, q
 from linesight.operators import features as feat
 from linesight.operators.clean import sentinel_filled
 from linesight.operators.sampling import first_rows_by_id
@@ -55,7 +55,7 @@ def prepare_scoring_input(spark: SparkSession, folder: str) -> DataFrame:
     """
     df = _new(spark, folder)
     sensors = [c for c in sensor_columns(df) if not c.lower().startswith("row_")]
-    n_missing = balanced_sql("+", [f"CAST({missing_sql(c)} AS INT)" for c in sensors], "0")
+    n_missing = missing_count_sql(sensors)
     base = df.selectExpr(q(ID_COL), *[q(c) for c in sensors], f"CAST({n_missing} AS BIGINT) AS `_n_missing`")
     stats = feat.row_statistics(base, sensors, [ID_COL, "_n_missing"])
     null_stats = " + ".join(f"CAST({q(c)} IS NULL AS INT)" for c in feat.ROW_STATS)
