@@ -58,7 +58,7 @@ def station_groups(sensors: Sequence[str], limit: int | None = 10) -> "OrderedDi
 
 def row_statistics_steps(sensors: Sequence[str], keep: Sequence[str], mode: str = "independent") -> list[list[str]]:
     """Projections adding row statistics over ``sensors`` (see functions.rowstats)."""
-    if mode == "independent":
+    if mode in ("independent", "independent_basic"):
         return rowstats.independent_stage(sensors, keep)
     if mode == "chained":
         return rowstats.chained_stage(sensors, keep, with_nonzero=True)

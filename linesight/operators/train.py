@@ -51,6 +51,8 @@ class Recipe:
         out = list(self.sensors)
         if self.stats == "independent":
             out += ["row_mean", "row_std", "row_min", "row_max", "row_range", "row_nonzero", "missing_count", "missing_ratio"]
+        elif self.stats == "independent_basic":
+            out += feat.ROW_STATS
         elif self.stats == "chained":
             out += feat.ROW_STATS
         elif self.stats == "chained_no_nonzero":
@@ -82,10 +84,8 @@ def recipe_features(df: DataFrame, recipe: Recipe, keys: Sequence[str] = (ID_COL
         out = out.selectExpr("*", *extra)
     cols = recipe.features()
     if recipe.fill == "median":
-        filled = [
-            f"coalesce(CASE WHEN NOT isnan({q(c)}) THEN {q(c)} END, {lit(float(recipe.medians.get(c, 0.0)))}) AS {q(c)}"
-            for c in cols
-        ]
+        keep = (lambda c: finite_sql(q(c))) if recipe.fill_infinite else (lambda c: f"CASE WHEN NOT isnan({q(c)}) THEN {q(c)} END")
+        filled = [f"coalesce({keep(c)}, {lit(float(recipe.medians.get(c, 0.0)))}) AS {q(c)}" for c in cols]
     else:
         # Learners reject infinities: they become the fill value, or the largest finite
         # value of their sign, which keeps their order for tree splits.
