@@ -35,9 +35,18 @@ def mean_sql(p: str) -> str:
     return f"CASE WHEN size({p}) > 0 THEN aggregate({p}, CAST(0 AS DOUBLE), (a, x) -> a + x) / size({p}) END"
 
 
-def std_sql(p: str, mean: str) -> str:
-    ss = f"aggregate({p}, CAST(0 AS DOUBLE), (a, x) -> a + (x - {mean}) * (x - {mean}))"
-    return f"CASE WHEN size({p}) > 1 THEN sqrt({ss} / (size({p}) - 1)) END"
+def std_sql(p: str) -> str:
+    """Sample standard deviation of an array of present values (NULL below two).
+
+    One pass with Welford's update, which is as stable as two passes and
+    never re-reads the array per element.
+    """
+    step = (
+        "(a, x) -> named_struct('n', a.n + 1, 'm', a.m + (x - a.m) / (a.n + 1), "
+        "'s', a.s + (x - a.m) * (x - (a.m + (x - a.m) / (a.n + 1))))"
+    )
+    start = "named_struct('n', CAST(0 AS DOUBLE), 'm', CAST(0 AS DOUBLE), 's', CAST(0 AS DOUBLE))"
+    return f"aggregate({p}, {start}, {step}, a -> CASE WHEN a.n > 1 THEN sqrt(a.s / (a.n - 1)) END)"
 
 
 def nonzero_sql(arr: str, n: int) -> str:
@@ -59,7 +68,7 @@ def independent_stage(columns: Sequence[str], keep: Sequence[str], prefix: str =
     third = [
         *k,
         f"`_mean` AS {q(prefix + '_mean')}",
-        f"{std_sql('`_p`', '`_mean`')} AS {q(prefix + '_std')}",
+        f"{std_sql('`_p`')} AS {q(prefix + '_std')}",
         f"array_min(`_p`) AS {q(prefix + '_min')}",
         f"array_max(`_p`) AS {q(prefix + '_max')}",
         f"array_max(`_p`) - array_min(`_p`) AS {q(prefix + '_range')}",
@@ -79,7 +88,7 @@ def chained_stage(columns: Sequence[str], keep: Sequence[str], with_nonzero: boo
     s2 = [*k, "`_a`", "`_p`", f"{mean_sql('`_p`')} AS `row_mean`"]
     p1 = f"{present_sql('concat(`_p`, array(`row_mean`))')}"
     s3 = [*k, "`_a`", "`_p`", "`row_mean`", f"{p1} AS `_p1`"]
-    s4 = [*k, "`_a`", "`_p`", "`row_mean`", f"{std_sql('`_p1`', mean_sql('`_p1`'))} AS `row_std`"]
+    s4 = [*k, "`_a`", "`_p`", "`row_mean`", f"{std_sql('`_p1`')} AS `row_std`"]
     p2 = present_sql("concat(`_p`, array(`row_mean`, `row_std`))")
     s5 = [*k, "`_a`", "`_p`", "`row_mean`", "`row_std`", f"array_min({p2}) AS `row_min`"]
     p3 = present_sql("concat(`_p`, array(`row_mean`, `row_std`, `row_min`))")
@@ -92,13 +101,26 @@ def chained_stage(columns: Sequence[str], keep: Sequence[str], with_nonzero: boo
 
 
 def group_stats_sql(columns: Sequence[str], name: str) -> list[str]:
-    """Mean, std, missing and non-zero counts of one column group (for example a line)."""
+    """Mean, std, missing and non-zero counts of one column group (for example a line).
+
+    One pass over the group's array: count, sum, Welford moments and zeros.
+    """
     n = len(columns)
     arr = array_sql(columns)
-    p = present_sql(arr)
+    step = (
+        f"(a, x) -> CASE WHEN {FINITE} THEN named_struct('n', a.n + 1, 'sum', a.sum + x, "
+        "'m', a.m + (x - a.m) / (a.n + 1), 's', a.s + (x - a.m) * (x - (a.m + (x - a.m) / (a.n + 1))), "
+        "'z', a.z + IF(x = 0, 1, 0)) ELSE a END"
+    )
+    start = (
+        "named_struct('n', CAST(0 AS DOUBLE), 'sum', CAST(0 AS DOUBLE), 'm', CAST(0 AS DOUBLE), "
+        "'s', CAST(0 AS DOUBLE), 'z', CAST(0 AS DOUBLE))"
+    )
+    acc = f"aggregate({arr}, {start}, {step})"
     return [
-        f"{mean_sql(p)} AS {q(name + '_mean')}",
-        f"{std_sql(p, mean_sql(p))} AS {q(name + '_std')}",
-        f"CAST({n} - size({p}) AS BIGINT) AS {q(name + '_missing')}",
-        f"{nonzero_sql(arr, n)} AS {q(name + '_nonzero')}",
+        f"{acc} AS {q('_acc_' + name)}",
+        f"CASE WHEN {q('_acc_' + name)}.n > 0 THEN {q('_acc_' + name)}.sum / {q('_acc_' + name)}.n END AS {q(name + '_mean')}",
+        f"CASE WHEN {q('_acc_' + name)}.n > 1 THEN sqrt({q('_acc_' + name)}.s / ({q('_acc_' + name)}.n - 1)) END AS {q(name + '_std')}",
+        f"CAST({n} - {q('_acc_' + name)}.n AS BIGINT) AS {q(name + '_missing')}",
+        f"CAST({n} - {q('_acc_' + name)}.z AS BIGINT) AS {q(name + '_nonzero')}",
     ]

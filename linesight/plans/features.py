@@ -83,7 +83,7 @@ def sparse_feature_set(spark: SparkSession, folder: str, out: str | None = None,
             line_exprs += rowstats.group_stats_sql(cols, line)
     derived_row = ["row_mean", "row_std", "row_min", "row_max", "row_range", "missing_count", "missing_ratio", "non_zero_count"]
     full = stats.selectExpr("*", *line_exprs) if line_exprs else stats
-    derived = derived_row + [c for c in full.columns if c not in keep and c not in derived_row]
+    derived = derived_row + [c for c in full.columns if c not in keep and c not in derived_row and not c.startswith("_")]
     candidates = sensors + derived
     rates = chunked_aggregate(full, candidates, lambda c: {"n_missing": f"count_if({missing_sql(c)})"})
     rates = rates.select(

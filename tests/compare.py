@@ -39,9 +39,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if math.isinf(v):
-            return v
-        return round(v, 6)
+        return v
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -56,7 +54,23 @@ def rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in df[columns].itertuples(index=False):
         out.append(tuple(_norm(x) for x in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple((x is None, _key(x)) for x in r))
+
+
+def _key(x) -> str:
+    if isinstance(x, float) and math.isfinite(x):
+        return f"{x:.4f}"
+    return str(x)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def assert_same(spark_df, duck: pd.DataFrame) -> None:
@@ -66,4 +80,4 @@ def assert_same(spark_df, duck: pd.DataFrame) -> None:
     a, b = rows(pdf, cols), rows(duck, cols)
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
