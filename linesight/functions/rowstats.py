@@ -74,7 +74,7 @@ def independent_stage(columns: Sequence[str], keep: Sequence[str], prefix: str =
         f"array_max(`_p`) - array_min(`_p`) AS {q(prefix + '_range')}",
         f"`_nz` AS {q(prefix + '_nonzero')}",
         f"CAST({n} - size(`_p`) AS BIGINT) AS `missing_count`",
-        f"CAST(({n} - size(`_p`)) / {float(n) if n else 1.0} AS DOUBLE) AS `missing_ratio`",
+        f"CAST({n} - size(`_p`) AS DOUBLE) / CAST({n or 1} AS DOUBLE) AS `missing_ratio`",
     ]
     return [first, second, third]
 
