@@ -16,7 +16,7 @@ from linesight.operators import features as feat
 from linesight.operators.clean import sentinel_filled
 from linesight.operators.sampling import first_rows_by_id
 from linesight.schema import ID_COL, sensor_columns
-from linesight.session import run_folder
+from linesight.session import cut_lineage, run_folder
 from linesight.sources.tables import MEASUREMENTS, NEW_MEASUREMENTS, read_table
 
 def _new(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,6 +83,8 @@ def sparse_feature_set(spark: SparkSession, folder: str, out: str | None = None,
             line_exprs += rowstats.group_stats_sql(cols, line)
     derived_row = ["row_mean", "row_std", "row_min", "row_max", "row_range", "missing_count", "missing_ratio", "non_zero_count"]
     full = stats.selectExpr("*", *line_exprs) if line_exprs else stats
+    # Every column-rate chunk and the final write read the statistics: compute them once.
+    full = cut_lineage(spark, full, "sparse_feature_set_stage")
     derived = derived_row + [c for c in full.columns if c not in keep and c not in derived_row and not c.startswith("_")]
     candidates = sensors + derived
     rates = chunked_aggregate(full, candidates, lambda c: {"n_missing": f"count_if({missing_sql(c)})"})

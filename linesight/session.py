@@ -68,3 +68,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(conf).exists(p)
+
+
+def cut_lineage(spark: SparkSession, df, job: str = "stage"):
+    """Write ``df`` once as parquet under the shared folder and return a frame reading it back.
+
+    Later steps read stored, column-pruned rows instead of recomputing the plan, and the
+    stored table survives the loss of the executors that computed it (unlike a cached or
+    locally checkpointed frame).
+    """
+    path = run_folder(spark, job)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
