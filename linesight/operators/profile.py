@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import DoubleType, FloatType
 
-from linesight.functions.columns import chunked_aggregate, missing_sql
+from linesight.functions.columns import chunked_aggregate, finite_sql, missing_sql, q
 from linesight.schema import LABEL_COL, sensor_catalog
 
 SENSOR_REGEX = r"^[lL](\d+)_[sS](\d+)_[fF](\d+)"
@@ -142,3 +142,55 @@ def sensor_lines(columns: list[str]) -> list[int]:
 
 def sensor_station_count(columns: list[str]) -> int:
     return len({s.station for s in sensor_catalog(columns)})
+
+
+def group_drift(df: DataFrame, sensors: list[str], group: str) -> DataFrame:
+    """Per group and sensor: missing share and mean against the whole table.
+
+    One scan: each row's sensor cells are exploded by position and
+    pre-aggregated inside the task to one row per (group, sensor), so the
+    shuffle carries groups x sensors rows per task and a group holding a
+    large share of the table costs no more than any other.  Whole-table
+    figures are merged from the small per-group results, not from a second
+    scan.  Means read finite values only; NULL and NaN count as missing.
+    """
+    names = F.array(*[F.lit(c) for c in sensors])
+    cells = df.select(group, F.posexplode(F.array(*[F.col(q(c)) for c in sensors])).alias("pos", "value"))
+    v = F.expr(finite_sql("value"))
+    per = (
+        cells.groupBy(group, "pos")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("value").isNull() | F.isnan("value")).alias("n_missing"),
+            F.count(v).alias("n_values"),
+            F.avg(v).alias("mean"),
+            F.coalesce(F.var_pop(v) * F.count(v), F.lit(0.0)).alias("m2"),
+        )
+        .withColumn("sensor", F.element_at(names, F.col("pos") + 1))
+        .drop("pos")
+    )
+    # Whole-table moments merged from the groups' (count, mean, M2) exactly (Chan et al.).
+    whole = per.groupBy("sensor").agg(
+        F.sum("n_rows").alias("t_rows"),
+        F.sum("n_missing").alias("t_missing"),
+        F.sum("n_values").alias("t_values"),
+        F.try_divide(F.sum(F.col("n_values") * F.coalesce("mean", F.lit(0.0))), F.sum("n_values")).alias("table_mean"),
+    )
+    joined = per.join(whole, "sensor")
+    spread = joined.groupBy("sensor").agg(
+        (F.sum("m2") + F.sum(F.col("n_values") * F.pow(F.coalesce(F.col("mean") - F.col("table_mean"), F.lit(0.0)), 2))).alias("t_m2")
+    )
+    t_std = F.when(F.col("t_values") > 1, F.sqrt(F.col("t_m2") / (F.col("t_values") - 1)))
+    share = F.try_divide(F.col("n_missing"), F.col("n_rows"))
+    t_share = F.try_divide(F.col("t_missing"), F.col("t_rows"))
+    return joined.join(spread, "sensor").select(
+        group,
+        "sensor",
+        "n_rows",
+        share.alias("missing_share"),
+        t_share.alias("table_missing_share"),
+        (share - t_share).alias("missing_delta"),
+        "mean",
+        "table_mean",
+        F.when(t_std > 0, (F.col("mean") - F.col("table_mean")) / t_std).alias("mean_shift_sd"),
+    )

@@ -52,6 +52,18 @@ def missing_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return profile.missing_histogram(profile.column_missing(_measurements(spark, folder)), bins=50)
 
 
+def batch_file_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file and sensor: missing share and mean against the whole labelled table.
+
+    Flags a batch that arrived shifted or emptier than the rest.  Every row
+    counts as it arrived, repeats included, since a file that repeats rows is
+    itself what this check looks at.  ``mean_shift_sd`` is the file's mean
+    minus the table's, in table standard deviations.
+    """
+    df = _measurements(spark, folder)
+    return profile.group_drift(df, sensor_columns(df), "batch_file")
+
+
 def feature_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Line, station and feature number parsed from each sensor column name."""
     return profile.name_catalog(spark, _measurements(spark, folder).columns)
@@ -408,3 +420,25 @@ FROM (UNPIVOT (SELECT id, response, COLUMNS('(?i)^l3_s30_') FROM part_measuremen
       ON COLUMNS('(?i)^l3_s30_') INTO NAME feature VALUE value)
 WHERE value IS NOT NULL AND NOT isnan(value)
 """
+
+BATCH_FILE_DRIFT_SQL = """
+WITH c AS (
+  SELECT batch_file, sensor, value, isfinite(value) AS ok
+  FROM part_measurements
+  UNPIVOT INCLUDE NULLS (value FOR sensor IN (COLUMNS('(?i)^l\\d+_s\\d+_f\\d+$')))
+),
+f AS (
+  SELECT batch_file, sensor, count(*) AS n_rows, count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS n_missing,
+         avg(value) FILTER (WHERE ok) AS mean
+  FROM c GROUP BY ALL
+),
+t AS (
+  SELECT sensor, count(*) FILTER (WHERE value IS NULL OR isnan(value))::DOUBLE / count(*) AS table_missing_share,
+         avg(value) FILTER (WHERE ok) AS table_mean, stddev_samp(value) FILTER (WHERE ok) AS sd
+  FROM c GROUP BY ALL
+)
+SELECT f.batch_file, f.sensor, f.n_rows, f.n_missing::DOUBLE / f.n_rows AS missing_share, t.table_missing_share,
+       f.n_missing::DOUBLE / f.n_rows - t.table_missing_share AS missing_delta, f.mean, t.table_mean,
+       CASE WHEN t.sd > 0 THEN (f.mean - t.table_mean) / t.sd END AS mean_shift_sd
+FROM f JOIN t USING (sensor)
+"""

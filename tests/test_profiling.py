@@ -26,6 +26,7 @@ CASES = [
     (jobs.fill_median, jobs.FILL_MEDIAN_SQL),
     (jobs.scan_head_parts, jobs.SCAN_HEAD_PARTS_SQL),
     (jobs.scan_selected_columns, jobs.SCAN_SELECTED_COLUMNS_SQL),
+    (jobs.batch_file_drift, jobs.BATCH_FILE_DRIFT_SQL),
 ]
 
 
