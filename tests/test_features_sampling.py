@@ -94,3 +94,21 @@ def test_first_rows_by_id_counts_repeats(spark):
     df = spark.createDataFrame([(1,), (2,), (2,), (3,), (4,)], "id long")
     assert sorted(r.id for r in smp.first_rows_by_id(df, 3).collect()) == [1, 2, 2]
     assert sorted(r.id for r in smp.first_rows_by_id(df, 2).collect()) == [1, 2]
+
+
+def test_sparse_feature_set_agrees_with_column_rates(spark, sf001):
+    from linesight.plans import profiling
+
+    got = {r["column"]: (r["missing_ratio"], r["derived"]) for r in fjobs.sparse_feature_set(spark, sf001).collect()}
+    rates = profiling.missing_by_column(spark, sf001).collect()
+    sensors = {r["column"].lower(): r["ratio"] for r in rates if r["column"].lower().startswith("l") and r["ratio"] <= 0.9}
+    kept_sensors = {c: v for c, (v, d) in got.items() if not d}
+    assert kept_sensors.keys() == sensors.keys()
+    for c, v in sensors.items():
+        assert abs(kept_sensors[c] - v) < 1e-12
+    # row_mean is missing exactly on rows without one present sensor cell
+    empty = spark.read.parquet(f"{sf001}/part_measurements.parquet")
+    n = empty.count()
+    stats = feat.row_statistics(empty, [c for c in empty.columns if c.lower().startswith("l")], ["id"])
+    share = stats.where("row_mean IS NULL").count() / n
+    assert got["row_mean"][1] and abs(got["row_mean"][0] - share) < 1e-12
