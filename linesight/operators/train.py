@@ -167,3 +167,33 @@ def training_frame(df: DataFrame, features: Sequence[str], positive_weight: floa
 
 def failure_probability(col: str = "probability") -> Column:
     return vector_to_array(F.col(col)).getItem(1)
+
+
+def first_trees(model, n: int):
+    """The boosted model made of ``model``'s first ``n`` trees.
+
+    MLlib seeds each boosting round from the round number and fits it to the
+    residuals of the rounds before, so these trees are the ones a fresh fit
+    with ``n`` rounds and the same settings would grow: early stopping can
+    keep them instead of fitting again.  Accepts a fitted pipeline (the last
+    stage is truncated) or a bare boosted-tree model.
+    """
+    from pyspark import SparkContext
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.wrapper import JavaParams
+
+    if isinstance(model, PipelineModel):
+        return PipelineModel(stages=[*model.stages[:-1], first_trees(model.stages[-1], n)])
+    jm = model._java_obj
+    if n >= jm.getNumTrees():
+        return model
+    sc = SparkContext._active_spark_context
+    gw = sc._gateway
+    trees, weights = jm.trees(), jm.treeWeights()
+    arr = gw.new_array(sc._jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, n)
+    w = gw.new_array(gw.jvm.double, n)
+    for i in range(n):
+        arr[i] = trees[i]
+        w[i] = weights[i]
+    fresh = sc._jvm.org.apache.spark.ml.classification.GBTClassificationModel(jm.uid(), arr, w, jm.numFeatures(), jm.numClasses())
+    return JavaParams._from_java(fresh.copy(jm.extractParamMap()))

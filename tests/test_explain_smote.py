@@ -110,3 +110,27 @@ def test_tree_shapley_matches_coalition_enumeration(spark):
                         gain = _expected(tn, root, row, set(s) | {i}) - _expected(tn, root, row, set(s))
                         want[i] += 2.0 * weights[t] * w * gain
         assert np.allclose(got, want, atol=1e-9)
+
+
+def test_first_trees_equal_a_shorter_fit(spark):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    from linesight.operators.train import first_trees
+
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(400, 3)).round(3)
+    y = ((x[:, 0] - x[:, 1] + 0.4 * rng.normal(size=400)) > 0.5).astype(int)
+    df = spark.createDataFrame([(*map(float, r), int(t)) for r, t in zip(x, y)], "a double, b double, c double, label int")
+
+    def pipe(rounds):
+        gbt = GBTClassifier(maxIter=rounds, maxDepth=3, stepSize=0.1, subsamplingRate=0.8, featureSubsetStrategy="0.7", seed=5)
+        return Pipeline(stages=[VectorAssembler(inputCols=["a", "b", "c"], outputCol="features"), gbt])
+
+    long_fit = pipe(8).fit(df)
+    cut = first_trees(long_fit, 5)
+    short_fit = pipe(5).fit(df)
+    assert cut.stages[-1].getNumTrees == 5
+    a = [r["probability"][1] for r in cut.transform(df).orderBy("a", "b", "c").collect()]
+    b = [r["probability"][1] for r in short_fit.transform(df).orderBy("a", "b", "c").collect()]
+    assert np.allclose(a, b, rtol=0, atol=1e-12)
