@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linesight.functions.columns import (
@@ -128,8 +128,50 @@ def sensor_medians(df: DataFrame, sensors: Sequence[str], exact: bool = True, ac
     middle rank and keeps a bounded sketch per sensor.
     """
     vals = present_values(df, sensors)
-    med = F.median("value") if exact else F.percentile_approx("value", 0.5, accuracy)
-    return vals.groupBy("feature").agg(med.alias("median"), F.count("*").alias("n_present"))
+    if exact:
+        return exact_medians(vals, accuracy)
+    return vals.groupBy("feature").agg(
+        F.percentile_approx("value", 0.5, accuracy).alias("median"), F.count("*").alias("n_present")
+    )
+
+
+def exact_medians(vals: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Exact interpolated median of ``value`` per ``feature``, without holding a whole feature in one task.
+
+    ``percentile_approx`` ranks are within n/accuracy of the target, so the
+    values at 0.5 -/+ 3/accuracy bracket the two middle ranks.  Only values
+    inside the bracket (about 6n/accuracy per feature) are ranked exactly;
+    the values below it are only counted.  The middle ranks follow Spark's
+    ``median``: position (n - 1) / 2, interpolating between its neighbours.
+    """
+    margin = 3.0 / accuracy
+    bounds = vals.groupBy("feature").agg(
+        F.count("*").alias("n_present"),
+        F.percentile_approx("value", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
+    )
+    # one row per feature: bounded by the schema, not the data
+    bounds = bounds.select(
+        "feature",
+        "n_present",
+        F.col("_b")[0].alias("_lo"),
+        F.col("_b")[1].alias("_hi"),
+        ((F.col("n_present") - 1) / 2.0).alias("_pos"),
+    )
+    tagged = vals.join(F.broadcast(bounds), "feature")
+    below = tagged.groupBy("feature").agg(F.count_if(F.col("value") < F.col("_lo")).alias("_below"))
+    inside = tagged.where((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
+    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("feature").orderBy("value")))
+    k_lo = F.floor("_pos") + 1 - F.col("_below")
+    k_hi = F.ceil("_pos") + 1 - F.col("_below")
+    picks = (
+        ranked.join(F.broadcast(below), "feature")
+        .where((F.col("_r") == k_lo) | (F.col("_r") == k_hi))
+        .groupBy("feature", "n_present", "_pos")
+        .agg(F.max(F.when(F.col("_r") == k_lo, F.col("value"))).alias("_v_lo"),
+             F.max(F.when(F.col("_r") == k_hi, F.col("value"))).alias("_v_hi"))
+    )
+    med = F.col("_v_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_v_hi") - F.col("_v_lo"))
+    return picks.select("feature", med.alias("median"), "n_present")
 
 
 def median_filled(df: DataFrame, medians: dict[str, float]) -> DataFrame:

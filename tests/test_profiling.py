@@ -58,3 +58,23 @@ def test_histogram_counts_every_column(spark, sf001):
     assert h.count() == 50
     n_cols = len(spark.read.parquet(os.path.join(sf001, "part_measurements.parquet")).columns)
     assert h.agg(F.sum("n")).first()[0] == n_cols
+
+
+def test_exact_medians_with_narrow_bracket(spark):
+    import numpy as np
+
+    from linesight.operators.clean import exact_medians
+
+    rng = np.random.default_rng(5)
+    rows = []
+    want = {}
+    for f, n in (("a", 4001), ("b", 3000), ("c", 1), ("d", 2)):
+        v = rng.integers(-300, 300, size=n) / 100.0  # many ties
+        rows += [(f, float(x)) for x in v]
+        want[f] = float(np.median(v))
+    vals = spark.createDataFrame(rows, "feature string, value double")
+    # a coarse sketch (accuracy 50) makes the bracket hold many values, so the exact ranking is exercised
+    got = {r["feature"]: (r["median"], r["n_present"]) for r in exact_medians(vals, accuracy=50).collect()}
+    assert set(got) == set(want)
+    for f, m in want.items():
+        assert abs(got[f][0] - m) < 1e-12, (f, got[f], m)
