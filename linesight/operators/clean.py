@@ -136,42 +136,65 @@ def sensor_medians(df: DataFrame, sensors: Sequence[str], exact: bool = True, ac
 
 
 def exact_medians(vals: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Exact interpolated median of ``value`` per ``feature``, without holding a whole feature in one task.
-
-    ``percentile_approx`` ranks are within n/accuracy of the target, so the
-    values at 0.5 -/+ 3/accuracy bracket the two middle ranks.  Only values
-    inside the bracket (about 6n/accuracy per feature) are ranked exactly;
-    the values below it are only counted.  The middle ranks follow Spark's
-    ``median``: position (n - 1) / 2, interpolating between its neighbours.
+    """Exact interpolated median of ``value`` per ``feature`` (as Spark's ``median``)."""
+    out = exact_percentiles(vals, ["feature"], "value", [0.5], ["median"], accuracy)
+    return out.select("feature", "median", F.col("n").alias("n_present"))
+
+
+def exact_percentiles(
+    vals: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    ps: Sequence[float],
+    names: Sequence[str],
+    accuracy: int = 10000,
+) -> DataFrame:
+    """Exact percentiles of ``value`` per group, without holding a whole group in one task.
+
+    Interpolates linearly at position p (n - 1) between the neighbouring
+    order statistics, as Spark's ``percentile`` does.  ``percentile_approx``
+    ranks are within n/accuracy of the target, so its values at p -/+
+    3/accuracy bracket the two order statistics needed once n > 2 accuracy;
+    only values inside a bracket (about 6n/accuracy per group) are ranked
+    exactly, the values below it are only counted.  Smaller groups (at most
+    2 accuracy values) are ranked whole.  The groups themselves must be few (features,
+    or features by bucket): their brackets are broadcast.  Returns ``keys``,
+    ``n`` (non-null values) and one column per name.
     """
+    keys = list(keys)
     margin = 3.0 / accuracy
-    bounds = vals.groupBy("feature").agg(
-        F.count("*").alias("n_present"),
-        F.percentile_approx("value", [max(0.0, 0.5 - margin), min(1.0, 0.5 + margin)], accuracy).alias("_b"),
+    lows = [max(0.0, p - margin) for p in ps]
+    highs = [min(1.0, p + margin) for p in ps]
+    stats = vals.where(F.col(value).isNotNull()).groupBy(*keys).agg(
+        F.count("*").alias("n"), F.percentile_approx(value, [*lows, *highs], accuracy).alias("_b")
     )
-    # one row per feature: bounded by the schema, not the data
-    bounds = bounds.select(
-        "feature",
-        "n_present",
-        F.col("_b")[0].alias("_lo"),
-        F.col("_b")[1].alias("_hi"),
-        ((F.col("n_present") - 1) / 2.0).alias("_pos"),
+    k = len(ps)
+    # Below 2 * accuracy values the sketch's rank error leaves no room for rounding of ranks:
+    # such a group is small enough to rank whole.
+    small = 2 * accuracy
+    per_p = ", ".join(
+        f"named_struct('_i', {i}, '_pos', CAST({float(p)!r} AS DOUBLE) * (n - 1), "
+        f"'_lo', IF(n > {small}, _b[{i}], double('-Infinity')), '_hi', IF(n > {small}, _b[{k + i}], double('Infinity')))"
+        for i, p in enumerate(ps)
     )
-    tagged = vals.join(F.broadcast(bounds), "feature")
-    below = tagged.groupBy("feature").agg(F.count_if(F.col("value") < F.col("_lo")).alias("_below"))
-    inside = tagged.where((F.col("value") >= F.col("_lo")) & (F.col("value") <= F.col("_hi")))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy("feature").orderBy("value")))
+    bounds = stats.selectExpr(*[f"`{c}`" for c in keys], "n", f"inline(array({per_p}))")
+    tagged = vals.where(F.col(value).isNotNull()).join(F.broadcast(bounds), keys)
+    below = tagged.groupBy(*keys, "_i").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
+    inside = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
+    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_i").orderBy(value)))
     k_lo = F.floor("_pos") + 1 - F.col("_below")
     k_hi = F.ceil("_pos") + 1 - F.col("_below")
     picks = (
-        ranked.join(F.broadcast(below), "feature")
+        ranked.join(F.broadcast(below), [*keys, "_i"])
         .where((F.col("_r") == k_lo) | (F.col("_r") == k_hi))
-        .groupBy("feature", "n_present", "_pos")
-        .agg(F.max(F.when(F.col("_r") == k_lo, F.col("value"))).alias("_v_lo"),
-             F.max(F.when(F.col("_r") == k_hi, F.col("value"))).alias("_v_hi"))
+        .groupBy(*keys, "n", "_i", "_pos")
+        .agg(
+            F.max(F.when(F.col("_r") == k_lo, F.col(value))).alias("_v_lo"),
+            F.max(F.when(F.col("_r") == k_hi, F.col(value))).alias("_v_hi"),
+        )
+        .withColumn("_v", F.col("_v_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_v_hi") - F.col("_v_lo")))
     )
-    med = F.col("_v_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_v_hi") - F.col("_v_lo"))
-    return picks.select("feature", med.alias("median"), "n_present")
+    return picks.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(nm) for i, nm in enumerate(names)])
 
 
 def median_filled(df: DataFrame, medians: dict[str, float]) -> DataFrame:

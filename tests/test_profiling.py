@@ -78,3 +78,24 @@ def test_exact_medians_with_narrow_bracket(spark):
     assert set(got) == set(want)
     for f, m in want.items():
         assert abs(got[f][0] - m) < 1e-12, (f, got[f], m)
+
+
+def test_exact_percentiles_match_numpy_linear(spark):
+    import numpy as np
+
+    from linesight.operators.clean import exact_percentiles
+
+    rng = np.random.default_rng(9)
+    rows, want = [], {}
+    for f in ("x", "y"):
+        for b in (0, 1, 2):
+            n = int(rng.integers(1, 2500))
+            v = rng.normal(size=n).round(2)  # rounded: ties
+            rows += [(f, b, float(t)) for t in v]
+            want[(f, b)] = [float(np.percentile(v, q, method="linear")) for q in (10, 50, 90)]
+    vals = spark.createDataFrame(rows, "feature string, bucket int, shap double")
+    out = exact_percentiles(vals, ["feature", "bucket"], "shap", [0.1, 0.5, 0.9], ["p10", "p50", "p90"], accuracy=40)
+    got = {(r["feature"], r["bucket"]): [r["p10"], r["p50"], r["p90"]] for r in out.collect()}
+    assert got.keys() == want.keys()
+    for k, w in want.items():
+        assert np.allclose(got[k], w, rtol=0, atol=1e-12), (k, got[k], w)
