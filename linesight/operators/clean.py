@@ -129,7 +129,10 @@ def sensor_medians(df: DataFrame, sensors: Sequence[str], exact: bool = True, ac
     """
     vals = present_values(df, sensors)
     if exact:
-        return exact_medians(vals, accuracy)
+        # the selection reads the values twice (sketch, then ranks): store them once
+        from linesight.session import cut_lineage
+
+        return exact_medians(cut_lineage(df.sparkSession, vals, "sensor_values"), accuracy)
     return vals.groupBy("feature").agg(
         F.percentile_approx("value", 0.5, accuracy).alias("median"), F.count("*").alias("n_present")
     )
