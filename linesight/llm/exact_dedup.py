@@ -17,6 +17,7 @@ from linesight.session import cut_lineage
 from linesight.sources.tables import read_table
 
 COPIES_PER_SLICE = 10_000
+MOST_SLICED_TEXTS = 10_000
 KEY_CHARACTERS = 16
 
 
@@ -33,10 +34,11 @@ def exact_duplicates(
     bodies = docs.select(F.col(doc_id).alias("doc_id"), lower_ascii(F.col(text)).alias("body"))
     marked = bodies.withColumn("mark", F.xxhash64("body"))
 
-    # At most (rows / COPIES_PER_SLICE) texts have so many copies.
-    frequent = marked.groupBy("mark").count().where(F.col("count") > COPIES_PER_SLICE)
-    slices = frequent.select("mark", F.ceil(F.col("count") / COPIES_PER_SLICE).alias("slices"))
-    spread = marked.join(slices, "mark", "left").withColumn(
+    # At most MOST_SLICED_TEXTS texts can have so many copies, so the table of them is safe to broadcast.
+    copies = max(COPIES_PER_SLICE, docs.count() // MOST_SLICED_TEXTS)
+    frequent = marked.groupBy("mark").count().where(F.col("count") > copies)
+    slices = frequent.select("mark", F.ceil(F.col("count") / copies).alias("slices"))
+    spread = marked.join(F.broadcast(slices), "mark", "left").withColumn(
         "slice", F.when(F.col("slices").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), "slices") + 1)
     )
 
