@@ -1,77 +1,43 @@
-"""Byte-level BPE encoding with a bounded cache of word encodings.
-
-Pre-tokens never span a single space between two visible characters except as the
-space that starts a word.  Text is therefore cut there, and each distinct piece is
-encoded once; only text with longer runs of white space needs the full splitter.
-"""
+"""Byte-level BPE encoding, loaded once per file and Python worker."""
 
 from __future__ import annotations
 
 import base64
 import os
-import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
 import tiktoken
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-ODD_SPACE = re.compile(r"\s\s|^\s|\s$")
-CACHED_PIECES = 300_000
-CACHED_LENGTH = 40
-
-
-class PieceCache(dict):
-    """Encoding of a space-led piece, computed on first use; emptied when full."""
-
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(" " + piece)
-        if len(piece) <= CACHED_LENGTH:
-            if len(self) >= CACHED_PIECES:
-                self.clear()
-            self[piece] = ids
-        return ids
 
 
-class ByteBPE:
-    """Encodes text to token ids, returned as little-endian unsigned 32-bit bytes.
+@lru_cache(maxsize=2)
+def load(path: str) -> tiktoken.Encoding:
+    """The encoding of a rank file: base64 token and rank per line.
 
-    ``path`` is a rank file: base64 token and rank per line.  The end-of-text marker is
-    recognised inside texts, with the id after the last rank.
+    The end-of-text marker has the id after the last rank.
     """
+    with open(path, "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(
+        "byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
+    )
 
-    def __init__(self, path: str):
-        with open(path, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding(
-            "byte-bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)}
-        )
-        self.pieces = PieceCache(self._whole)
 
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+def token_ids(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The ids of a text; an end-of-text marker inside it is one token."""
+    if END_OF_TEXT in text:
+        return encoding.encode(text, allowed_special="all")
+    return encoding.encode_ordinary(text)
 
-    def encode(self, text: str) -> bytes:
-        if END_OF_TEXT in text or ODD_SPACE.search(text):
-            return self._whole(text)
-        first, *rest = text.split(" ")
-        return self._whole(first) + b"".join(map(self.pieces.__getitem__, rest))
 
-    def count(self, text: str) -> int:
-        return len(self.encode(text)) // 4
+def packed_ids(encoding: tiktoken.Encoding, text: str) -> bytes:
+    """The ids as unsigned 32-bit integers in the machine's (little-endian) order."""
+    return array("I", token_ids(encoding, text)).tobytes()
 
 
 def rank_file(folder: str | None = None) -> str:
     """The rank file of the 50k byte-level vocabulary in ``folder`` (default: TOKENIZER_DIR)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-
-
-@lru_cache(maxsize=2)
-def load(path: str) -> ByteBPE:
-    """One encoder per file and Python worker."""
-    return ByteBPE(path)

@@ -134,14 +134,14 @@ def pack(
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, packer = bpe.load(ranks), Packer(width)
+        encoding, packer = bpe.load(ranks), Packer(width)
         sequence_id = TaskContext.get().partitionId() << 40
         rows: list[tuple] = []
 
         def full() -> Iterator[list[Piece]]:
             for batch in batches:
                 for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                    ids = encoder.encode(value.as_py() or "") + SEPARATOR
+                    ids = bpe.packed_ids(encoding, value.as_py() or "") + SEPARATOR
                     yield from packer.add(Piece(key, 0, len(ids) // 4, ids))
             yield from packer.rest()
 

@@ -18,10 +18,10 @@ ODD = ["", " ", "a", " a", "a ", "a  b", "it's 'sure' they'll", "x\n\ny z", "tab
 
 
 def test_encoding_matches_tokenizer(tokenizer, sentences):
-    encoder = bpe.load(bpe.rank_file())
+    encoding = bpe.load(bpe.rank_file())
     for text in ODD + [sentences(300, s) for s in range(5)]:
         ids = tokenizer.encode(text, add_special_tokens=False).ids
-        assert encoder.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), text
+        assert bpe.packed_ids(encoding, text) == b"".join(i.to_bytes(4, "little") for i in ids), text
 
 
 def check(rows, tokens, width):
