@@ -133,6 +133,9 @@ def pack(
     so a repeated task returns the same ones.
     """
 
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), SCHEMA.types)], schema=SCHEMA)
+
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, packer = bpe.load(ranks), Packer(width)
         sequence_id = TaskContext.get().partitionId() << 40
@@ -153,10 +156,10 @@ def pack(
                 offset += length
             sequence_id += 1
             if len(rows) >= ROWS_OUT:
-                yield pa.record_batch([pa.array(c) for c in zip(*rows)], schema=SCHEMA)
+                yield as_batch(rows)
                 rows.clear()
         if rows:
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), SCHEMA.types)], schema=SCHEMA)
+            yield as_batch(rows)
 
     return docs.select(F.col(doc_id).cast("long"), F.col(text).cast("string")).mapInArrow(packed, SPARK_SCHEMA)
 
