@@ -18,6 +18,19 @@ def hashes(grams: np.ndarray) -> np.ndarray:
     return out
 
 
+def windows(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every character of each word, and its end, after the ``order`` - 1 before it; and the word's position.
+
+    Words are padded at the front, and no window reaches into a neighbouring word.
+    """
+    pad = START * (order - 1)
+    text = "".join(pad + w.replace(START, " ") + END for w in words)
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    lengths = np.array([len(w) + 1 for w in words], np.int64)
+    last = np.arange(lengths.sum()) + np.repeat(np.arange(1, len(words) + 1) * (order - 1), lengths)
+    return codes[last[:, None] + np.arange(1 - order, 1)], np.repeat(np.arange(len(words)), lengths)
+
+
 def discounts(counts: np.ndarray) -> np.ndarray:
     """What is taken from n-grams seen once, twice, and three or more times (at positions 1 to 3)."""
     n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in range(1, 5))
@@ -95,9 +108,5 @@ class KneserNey:
 
     def words(self, words: list[str]) -> np.ndarray:
         """Log probability of each word, its end included."""
-        pad = START * (self.order - 1)
-        codes = np.frombuffer("".join(pad + w.replace(START, " ") + END for w in words).encode("utf-32-le"), np.uint32)
-        windows = np.lib.stride_tricks.sliding_window_view(codes, self.order)
-        windows = windows[windows[:, -1] != ord(START)]
-        ends = np.cumsum([len(w) + 1 for w in words])
-        return np.diff(np.cumsum(self.log_probability(windows))[ends - 1], prepend=0)
+        grams, owner = windows(words, self.order)
+        return np.bincount(owner, self.log_probability(grams), len(words))
