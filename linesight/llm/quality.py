@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesight.llm.kneser_ney import KneserNey, windows
@@ -150,7 +150,8 @@ class PerplexityModel:
         return -sum(map(known.__getitem__, words)) / (characters + len(words))
 
 
-def language_of(lang: str):
+def language_of(lang: str) -> Column:
+    """The language column, with one name for all documents that have none."""
     return F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE))
 
 
@@ -175,32 +176,34 @@ def train(spark: SparkSession, docs: DataFrame, text: str = "text", lang: str =
     )
 
 
-def base_failed(rated: str):
+def base_failed(rated: str) -> Column:
     """Fewer than ten words, or over a fifth of the words in repeated windows."""
     return F.expr(f"{rated}.n_words < 10 OR 100 * {rated}.n_repeat_words > 20 * {rated}.n_words")
 
 
-def limits(rated: DataFrame, lang: str, column: str) -> DataFrame:
-    """``band_lang, centre, reach``: the surprise that each language's documents allow, either way.
+def limits(rated: DataFrame, lang: str, column: str) -> dict[str, tuple[float, float]]:
+    """For each language the centre of its documents' surprise and how far it may reach either way.
 
     The band reaches ``FENCE`` quartile distances beyond the middle half of the documents
     that pass the base rules.
     """
     quartiles = F.percentile_approx(f"{column}.surprise", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
-    found = rated.where(~base_failed(column)).groupBy(language_of(lang).alias("band_lang")).agg(quartiles.alias("q"))
-    return found.selectExpr("band_lang", "(q[0] + q[1]) / 2 AS centre", f"({FENCE} + 0.5) * (q[1] - q[0]) AS reach")
+    found = rated.where(~base_failed(column)).groupBy(language_of(lang).alias("lang")).agg(quartiles.alias("q"))
+    return {r.lang: (sum(r.q) / 2, (FENCE + 0.5) * (r.q[1] - r.q[0])) for r in found.collect()}
 
 
-def judge(rated: DataFrame, bands: DataFrame, lang: str, column: str, into: str) -> DataFrame:
-    """``rated`` with a boolean ``into``: passes the base rules and lies in its language's band.
+def judge(bands: dict[str, tuple[float, float]], lang: str, column: str) -> Column:
+    """Whether a rated document passes the base rules and lies in its language's band.
 
     A mean over few words varies more, so the band widens for texts that are not much
     longer than ``SHORT_TEXT`` words.
     """
-    joined = rated.join(F.broadcast(bands), language_of(lang) == F.col("band_lang"), "left")
-    wider = f"sqrt(1 + {SHORT_TEXT} / {column}.n_words)"
-    inside = F.expr(f"coalesce(abs({column}.surprise - centre) <= reach * {wider}, true)")
-    return joined.withColumn(into, F.when(base_failed(column), False).otherwise(inside)).drop("band_lang", "centre", "reach")
+    inside = F.lit(True)
+    if bands:
+        band = F.create_map(*[F.lit(x) for k, v in bands.items() for x in (k, list(v))])[language_of(lang)]
+        off = F.abs(F.col(f"{column}.surprise") - band[0])
+        inside = F.coalesce(off <= band[1] * F.expr(f"sqrt(1 + {SHORT_TEXT} / {column}.n_words)"), F.lit(True))
+    return F.when(base_failed(column), False).otherwise(inside)
 
 
 def rate_documents(spark: SparkSession, docs: DataFrame) -> tuple[PerplexityModel, DataFrame]:
@@ -213,9 +216,13 @@ def rate_documents(spark: SparkSession, docs: DataFrame) -> tuple[PerplexityMode
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether it is worth keeping."""
     _, rated = rate_documents(spark, read_table(spark, folder, "documents"))
-    judged = judge(rated, limits(rated, "lang", "rated"), "lang", "rated", "kept")
-    return judged.select(
-        "doc_id", *[f"rated.{name}" for name in MEASURES], base_failed("rated").alias("base_failed"), "kept", "rated.surprise"
+    kept = judge(limits(rated, "lang", "rated"), "lang", "rated")
+    return rated.select(
+        "doc_id",
+        *[f"rated.{name}" for name in MEASURES],
+        base_failed("rated").alias("base_failed"),
+        kept.alias("kept"),
+        "rated.surprise",
     )
 
 
@@ -225,5 +232,5 @@ def good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The second rating takes less than sending every text through a join would.
     """
     model, rated = rate_documents(spark, docs)
-    again = model.rate(docs, "text", "lang", "_rated")
-    return judge(again, limits(rated, "lang", "rated"), "lang", "_rated", "_kept").where("_kept").drop("_rated", "_kept")
+    kept = judge(limits(rated, "lang", "rated"), "lang", "_rated")
+    return model.rate(docs, "text", "lang", "_rated").where(kept).drop("_rated")
