@@ -75,7 +75,7 @@ def test_verdicts_on_odd_rows(spark, sentences):
     good = [(i, sentences(60, i), "en", 1) for i in range(40)]
     # Made-up bad texts: too short, repeated, and letters unlike the rest.
     bad = [(50, "too short", "en", 1), (51, "over and over again now " * 20, "en", 1), (52, None, None, 1), (53, "", "en", 1),
-           (54, " ".join(f"qzx{i}jjqxz" for i in range(99)), "en", 1)]
+           (54, " ".join(chr(0x4E00 + 37 * i) + chr(0x5E00 + 91 * i) for i in range(60)), "en", 1)]
     docs = spark.createDataFrame(good + bad, "doc_id long, text string, lang string, reach int")
     assert {r.doc_id for r in quality.good_documents(spark, docs).collect()} == set(range(40))
     assert quality.good_documents(spark, docs).columns == docs.columns
