@@ -28,7 +28,8 @@ def exact_duplicates(
 
     Texts are equal when identical after lower-casing A-Z; null counts as empty.  Of
     equal texts the ``keep`` ("smallest" or "largest") identifier stays.  Other columns
-    of ``docs`` are ignored, and an empty table gives an empty result.
+    of ``docs`` are ignored, and an empty table gives an empty result.  A row without an
+    identifier stays only if no copy has one.
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
     bodies = docs.select(F.col(doc_id).alias("doc_id"), lower_ascii(F.col(text)).alias("body"))
@@ -65,7 +66,7 @@ def exact_duplicates(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("all_size", "near_size").alias("group_size"),
-        (F.col("doc_id") == keep_id).alias("kept"),
+        F.col("doc_id").eqNullSafe(keep_id).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
 

@@ -28,7 +28,7 @@ MOST_GRAMS = 10_000_000
 HELD_WORDS = 200_000
 WORDS_AT_ONCE = 20_000
 REPEATED_WINDOW = 5
-FENCE = 4.0
+FENCE = 8.0
 SHORT_TEXT = 200
 NO_LANGUAGE = ""
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]

@@ -148,11 +148,12 @@ def near_duplicates(
 
     Documents whose fingerprints differ in at most ``radius`` bits are linked, and
     ``component_id`` is the smallest doc_id reachable.  Null and empty texts share
-    fingerprint zero.  Documents of equal fingerprint are searched as one.
+    fingerprint zero.  Documents of equal fingerprint are searched as one, and one without an
+    identifier belongs to the others of its fingerprint.
     """
     marked = cut_lineage(spark, fingerprints(docs, doc_id, text, shingle), "simhash")
     classes = cut_lineage(spark, marked.groupBy("bits").agg(F.min("doc_id").alias("node")), "simhash_classes")
-    joined = connected_components(spark, close_pairs(classes, radius))
+    joined = connected_components(spark, close_pairs(classes.where("node IS NOT NULL"), radius))
     placed = classes.join(joined, "node", "left").select("bits", F.coalesce("component", "node").alias("component_id"))
     return marked.join(placed, "bits").select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
