@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from linesight.llm.text import small_batches
 from linesight.sources.tables import read_table
 
 SPACE = "▁"
@@ -39,8 +40,9 @@ class Vocabulary:
         every = range(model.get_piece_size())
         self.pieces = [model.id_to_piece(i) for i in every]
         self.byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
-        self.bytes = {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
-        self.silent = {i for i in every if model.is_control(i)}
+        self.spelled = [b"" if model.is_control(i) else self.pieces[i].encode() for i in every]
+        for byte, i in enumerate(self.byte_ids):
+            self.spelled[i] = bytes([byte])
         plain = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
         self.edges = {self.pieces[i]: (-model.get_score(i), i) for i in plain}
         fine = all(FINE_WORDS.fullmatch(p) for p in self.edges)
@@ -90,7 +92,7 @@ class Vocabulary:
 
     def decode(self, ids: list[int]) -> str:
         """Control pieces are silent, and the space before the first word goes."""
-        out = b"".join(self.bytes.get(i) or self.pieces[i].encode() for i in ids if i not in self.silent)
+        out = b"".join(map(self.spelled.__getitem__, ids))
         return out.decode("utf-8", "replace").replace(SPACE, " ").removeprefix(" ")
 
 
@@ -101,13 +103,18 @@ def load(path: str) -> Vocabulary:
 
 
 def encode(text: Column, model: str) -> Column:
-    """The piece ids of each text; null and empty texts have none."""
+    """``piece_ids`` of each text, and whether decoding them gave the text back; null and empty texts have none."""
 
-    @F.pandas_udf("array<int>")
-    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("piece_ids array<int>, restored boolean")
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = load(model)
         for texts in batches:
-            yield pd.Series([np.array(vocabulary.encode(t or ""), np.int32) for t in texts], dtype=object)
+            ids, restored = [], []
+            for text in texts:
+                found = vocabulary.encode(text or "")
+                ids.append(np.array(found, np.int32))
+                restored.append(vocabulary.decode(found) == (text or ""))
+            yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
 
     return encoded(text)
 
@@ -131,8 +138,6 @@ def model_file(folder: str | None = None) -> str:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The piece ids of every document, and whether decoding them restores its text."""
-    docs, model = read_table(spark, folder, "documents"), model_file()
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select("doc_id", text.alias("text"), encode(text, model).alias("piece_ids"))
-    restored = decode(F.col("piece_ids"), model) == F.col("text")
-    return found.select("doc_id", "piece_ids", F.size("piece_ids").alias("n_pieces"), restored.alias("restored"))
+    small_batches(spark)
+    found = read_table(spark, folder, "documents").select("doc_id", encode(F.col("text"), model_file()).alias("encoded"))
+    return found.select("doc_id", "encoded.piece_ids", F.size("encoded.piece_ids").alias("n_pieces"), "encoded.restored")

@@ -8,13 +8,20 @@ from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 BLOCK_BYTES = 1 << 20
 
 
+def small_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Let the session send at most ``rows`` rows to Python at once: texts can be long."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def lower_ascii(column: Column) -> Column:
     """Lower-case A-Z only; other letters keep their case.  Null counts as empty.
 

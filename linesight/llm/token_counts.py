@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesight.llm import bpe
+from linesight.llm.text import small_batches
 from linesight.sources.tables import read_table
 
 RUN_CHARACTERS = 256
@@ -134,6 +135,7 @@ def masked_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents are encoded once; masking re-encodes only the surroundings of each change.
     """
+    small_batches(spark)
     docs, ranks = read_table(spark, folder, "documents"), bpe.rank_file()
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", recount(text, count_tokens(text, ranks), masks(text), ranks).alias("counts"))

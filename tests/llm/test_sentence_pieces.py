@@ -25,3 +25,10 @@ def test_documents_are_restored(spark):
     got = {r.doc_id: r for r in sp.document_pieces(spark, folder).collect()}
     assert len(got) == len({r.doc_id for r in docs}) and all(r.restored for r in got.values())
     assert all(got[r.doc_id].piece_ids == model.encode(r.text or "") for r in docs)
+
+
+def test_decoding_columns(spark):
+    model = sp.model_file()
+    docs = spark.createDataFrame([(1, "été  ok"), (2, None), (3, "")], "doc_id long, text string")
+    got = docs.select("doc_id", sp.decode(sp.encode(docs.text, model)["piece_ids"], model).alias("back")).collect()
+    assert {r.doc_id: r.back for r in got} == {1: "été  ok", 2: "", 3: ""}
