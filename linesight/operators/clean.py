@@ -195,11 +195,17 @@ def exact_percentiles(
             F.max(F.when(F.col("_r") == k_lo, F.col(value))).alias("_v_lo"),
             F.max(F.when(F.col("_r") == k_hi, F.col(value))).alias("_v_hi"),
         )
-        .withColumn("_v", F.col("_v_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_v_hi") - F.col("_v_lo")))
+        .withColumn("_v", _between("_v_lo", "_v_hi", F.col("_pos") - F.floor("_pos")))
     )
     return picks.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(nm) for i, nm in enumerate(names)])
 
 
+def _between(low: str, high: str, share: Column) -> Column:
+    """The value ``share`` of the way between two columns; equal or infinite ends stay exact."""
+    low, high = F.col(low), F.col(high)
+    return F.when((low == high) | (share == 0), low).otherwise(low * (1 - share) + high * share)
+
+
 def median_filled(df: DataFrame, medians: dict[str, float]) -> DataFrame:
     """Missing cells of the listed sensors replaced by their medians; other columns unchanged."""
     lookup = {k.lower(): v for k, v in medians.items()}

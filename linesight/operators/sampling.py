@@ -48,10 +48,17 @@ def first_rows_by_id(df: DataFrame, n: int, id_col: str = ID_COL) -> DataFrame:
     return below.unionByName(at)
 
 
-def ranked(df: DataFrame, group_cols: Sequence[str], key: Column, id_col: str = ID_COL) -> DataFrame:
-    """Add ``_rank``: 1-based rank of each row by ``key`` (then id) within its group."""
+def ranked(
+    df: DataFrame, group_cols: Sequence[str], key: Column, id_col: str = ID_COL, bucket: Column | None = None
+) -> DataFrame:
+    """Add ``_rank``: 1-based rank of each row by ``key`` (then id) within its group.
+
+    ``bucket`` cuts the keys, in their order, into parts small enough for a task; by default
+    ``key`` is a hexadecimal hash and its first three digits do so.
+    """
     g = list(group_cols)
-    keyed = df.withColumn("_key", key).withColumn("_b", F.conv(F.substring("_key", 1, 3), 16, 10).cast("int"))
+    by_hash = F.conv(F.substring("_key", 1, 3), 16, 10).cast("int")
+    keyed = df.withColumn("_key", key).withColumn("_b", by_hash if bucket is None else bucket)
     counts = keyed.groupBy(*g, "_b").agg(F.count("*").alias("_c"))
     before = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*g, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))

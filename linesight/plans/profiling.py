@@ -189,11 +189,12 @@ def scan_head_parts(spark: SparkSession, folder: str, n: int = 5000) -> DataFram
     return df.orderBy(ID_COL).limit(n).select(ID_COL, LABEL_COL, F.lit(more).alias("truncated"))
 
 
-def scan_selected_columns(spark: SparkSession, folder: str) -> DataFrame:
+def scan_selected_columns(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Read id, response and the line 3 station 30 sensors, skipping absent names.
 
     The header (Parquet footer) is read first to find which requested
-    columns exist; only those reach the scan.
+    columns exist, the label among them, and a report of that is written to
+    ``out``; only existing columns reach the scan.
     """
     df = _measurements(spark, folder)
     lookup = {c.lower(): c for c in df.columns}
@@ -202,6 +203,9 @@ def scan_selected_columns(spark: SparkSession, folder: str) -> DataFrame:
     sensors = [c for c in present if c.lower() not in (ID_COL, LABEL_COL)]
     has_label = LABEL_COL in lookup
     keys = [lookup[ID_COL]] + ([lookup[LABEL_COL]] if has_label else [])
+    report = [(w, w.lower() in lookup, w.lower() == LABEL_COL) for w in wanted]
+    found = spark.createDataFrame(report, "requested string, present boolean, is_label boolean")
+    found.coalesce(1).write.json(out or run_folder(spark, "scan_selected_columns"))
     long = long_values(df.select(*present), sensors, keys)
     return long.where(F.col("value").isNotNull() & ~F.isnan("value")).select(
         F.col(keys[0]).alias(ID_COL),

@@ -7,7 +7,6 @@ by every executor, so work written there survives the loss of an executor.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -62,12 +61,21 @@ def stable_folder(spark: SparkSession, *parts: str) -> str:
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists, on any file system Spark can read."""
-    if "://" not in path:
-        return os.path.exists(path)
-    jvm = spark.sparkContext._jvm
+    system, p = _located(spark, path)
+    return system.exists(p)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Spark can read."""
+    system, p = _located(spark, path)
+    return system.exists(p) and system.getFileStatus(p).isDirectory()
+
+
+def _located(spark: SparkSession, path: str):
+    """The file system of a path and the path in it; without a scheme, the cluster's default one."""
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p
 
 
 def cut_lineage(spark: SparkSession, df, job: str = "stage"):

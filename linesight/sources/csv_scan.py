@@ -1,8 +1,7 @@
 """Reading headered measurement text files whose column order differs between files.
 
-Each file's header is found in one distributed pass over the text (header
-lines are the only lines that start with a letter), validated against the
-expected columns, and files are grouped by header layout.  Every layout is
+Each file's header is its first line, found by position in one distributed
+pass over the text, validated against the expected columns, and files are grouped by header layout.  Every layout is
 then read by Spark's CSV reader with an all-text schema in that layout's
 order, so columns bind by name, and the groups are unioned by name.
 Missing tokens (empty, NA, NaN, null) become NULL and inf / -inf become
@@ -31,12 +30,14 @@ class HeaderError(ValueError):
 def file_headers(spark: SparkSession, paths: Sequence[str] | str) -> dict[str, list[str]]:
     """The header names of each file, from one pass over the text."""
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths))
-    heads = (
-        lines.where(F.col("value").rlike(r"^\s*\"?[A-Za-z_]"))
-        .select(F.input_file_name().alias("file"), "value")
-        .dropDuplicates(["file"])
-        .collect()
+    placed = lines.select(
+        F.input_file_name().alias("file"),
+        F.expr("input_file_block_start()").alias("block"),
+        F.monotonically_increasing_id().alias("line"),
+        "value",
     )
+    # Only a file's first block holds its first line, and one task reads that block in order.
+    heads = placed.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("value")).collect()
     return {r["file"]: [c.strip().strip('"') for c in r["value"].split(",")] for r in heads}
 
 
