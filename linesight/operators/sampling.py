@@ -81,6 +81,10 @@ class Quotas:
     def test(self) -> int:
         return self.test_good + self.test_defective
 
+    @property
+    def train(self) -> int:
+        return self.n - self.test
+
     @property
     def train_good(self) -> int:
         return self.n - self.defective - self.test_good
@@ -125,12 +129,28 @@ def stratified_split(
     parts: DataFrame, test_size: float = 0.2, seed: int = SEED, id_col: str = ID_COL, label_col: str = LABEL_COL
 ) -> tuple[DataFrame, Quotas]:
     """Add ``split`` ('train' / 'test') meeting the per-class test quotas exactly."""
-    n, d = class_counts(parts, label_col)
-    qt = split_quotas(n, d, test_size)
-    r = ranked(parts, [label_col], draw_key(seed, id_col=id_col), id_col)
+    in_test, qt = split_rule(parts, test_size, seed, id_col, label_col)
+    return parts.withColumn("split", F.when(in_test, F.lit("test")).otherwise(F.lit("train"))), qt
+
+
+def split_rule(
+    parts: DataFrame, test_size: float = 0.2, seed: int = SEED, id_col: str = ID_COL, label_col: str = LABEL_COL
+) -> tuple[Column, Quotas]:
+    """Whether a row belongs to the test split, as a condition on its id and label, and the quotas.
+
+    A part is in the test split when its draw is at or below its class's cutoff.  Only ids and
+    labels are ranked to find the cutoffs, so wide rows need a filter and no shuffle.
+    """
+    pairs = distinct_parts(parts, id_col, label_col)
+    qt = split_quotas(*class_counts(pairs, label_col), test_size)
     quota = F.when(F.col(label_col) == 1, F.lit(qt.test_defective)).otherwise(F.lit(qt.test_good))
-    out = r.withColumn("split", F.when(F.col("_rank") <= quota, F.lit("test")).otherwise(F.lit("train")))
-    return out.drop("_rank", "_key"), qt
+    key = draw_key(seed, id_col=id_col)
+    last = ranked(pairs, [label_col], key, id_col).where(F.col("_rank") == quota)
+    in_test = F.lit(False)
+    for r in last.collect():
+        drawn = (key < r["_key"]) | ((key == r["_key"]) & (F.col(id_col) <= r[id_col]))
+        in_test = in_test | ((F.col(label_col) == r[label_col]) & drawn)
+    return F.coalesce(in_test, F.lit(False)), qt
 
 
 def stratified_folds(

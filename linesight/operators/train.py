@@ -9,10 +9,11 @@ compute identical features.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,6 +26,7 @@ from linesight.operators import features as feat
 from linesight.schema import ID_COL, LABEL_COL
 
 MODEL_TYPES = ("gbt", "random_forest")
+PARTITION_BYTES = 256 << 20
 
 
 @dataclass
@@ -157,12 +159,29 @@ def learner(model_type: str, **params):
     raise ValueError(f"unknown model type {model_type!r}; expected one of {MODEL_TYPES}")
 
 
-def training_frame(df: DataFrame, features: Sequence[str], positive_weight: float | None, partitions: int) -> DataFrame:
-    """Assembled, weighted rows spread over ``partitions`` tasks and persisted for the many passes a fit makes."""
-    out = assembler(features).transform(df).select(
-        ID_COL, LABEL_COL, "features", weight_column(F.col(LABEL_COL), positive_weight).alias("weight")
-    )
-    return out.repartition(partitions).persist(StorageLevel.MEMORY_AND_DISK)
+def assembled(df: DataFrame, features: Sequence[str]) -> DataFrame:
+    """``(id, response, features)``: each row's features as one vector."""
+    return assembler(features).transform(df).select(ID_COL, LABEL_COL, "features")
+
+
+def fit_partitions(rows: int, width: int) -> int:
+    """Partitions for ``rows`` vectors of ``width`` numbers: the data's size decides, not the cluster's."""
+    return max(1, math.ceil(rows * width * 8 / PARTITION_BYTES))
+
+
+def training_rows(vectors: DataFrame, partitions: int) -> DataFrame:
+    """One row per part, laid out for a fit's many passes.
+
+    Row sampling depends on partitions and row order.  Both follow from the data alone, so equal
+    data and seed give an equal model on any cluster.  One shuffle by id serves the removal of
+    repeated rows and the fit.
+    """
+    return vectors.repartition(partitions, ID_COL).dropDuplicates([ID_COL]).sortWithinPartitions(ID_COL)
+
+
+def fit(rows: DataFrame, features: Sequence[str], model, weight: Column) -> PipelineModel:
+    """Fit on assembled rows; the result takes feature columns, so that it can score any table."""
+    return PipelineModel(stages=[assembler(features), model.fit(rows.withColumn("weight", weight))])
 
 
 def failure_probability(col: str = "probability") -> Column:
@@ -179,7 +198,6 @@ def first_trees(model, n: int):
     stage is truncated) or a bare boosted-tree model.
     """
     from pyspark import SparkContext
-    from pyspark.ml import PipelineModel
     from pyspark.ml.wrapper import JavaParams
 
     if isinstance(model, PipelineModel):

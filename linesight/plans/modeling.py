@@ -2,8 +2,8 @@
 
 Each training job: one example per distinct part, an exact stratified
 hold-out split (seed 42), features from a saved recipe, class weights from
-the training split, an MLlib fit on data spread over every core and
-persisted for the fit's many passes, hold-out scores, and a bundle
+the training split, an MLlib fit on persisted data whose partitions follow
+its size, hold-out scores, and a bundle
 (model + manifest) written to the shared folder.
 
 Scoring jobs reuse the production bundle: it is trained once per input
@@ -13,11 +13,10 @@ folder and data version and reloaded from the shared folder afterwards.
 from __future__ import annotations
 
 import hashlib
-import json
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesight.operators import evaluate as ev
@@ -25,7 +24,7 @@ from linesight.operators import sampling as smp
 from linesight.operators import train as tr
 from linesight.operators.clean import conform_to
 from linesight.schema import ID_COL, LABEL_COL
-from linesight.session import checkpoint_root, run_folder, stable_folder
+from linesight.session import cut_lineage, run_folder, stable_folder
 from linesight.sources.bundle import Bundle, bundle_exists, load_bundle, save_bundle
 from linesight.sources.tables import MEASUREMENTS, NEW_MEASUREMENTS, read_table, table_path
 
@@ -40,10 +39,6 @@ class Fitted:
     quotas: smp.Quotas
 
 
-def parallelism(spark: SparkSession) -> int:
-    return max(2, spark.sparkContext.defaultParallelism)
-
-
 def data_version(spark: SparkSession, folder: str, tables: list[str]) -> str:
     """A digest of the input files' names, sizes and modification times."""
     jvm = spark.sparkContext._jvm
@@ -62,40 +57,25 @@ def positive_weight(q: smp.Quotas) -> float | None:
     return q.train_good / q.train_defective if q.train_defective else None
 
 
-def fit_and_score(
-    spark: SparkSession,
-    table: DataFrame,
-    recipe: tr.Recipe,
-    model_type: str,
-    params: dict,
-    weight: str | float = "ratio",
-) -> tuple[Pipeline, DataFrame, DataFrame, smp.Quotas, object]:
-    """Split distinct parts, derive features, fit on the training split, score the test split."""
-    parts = table.dropDuplicates([ID_COL])
-    split, q = smp.stratified_split(parts)
-    feats = tr.recipe_features(split, recipe, keys=[ID_COL, LABEL_COL, "split"])
-    features = recipe.features()
-    if weight == "ratio":
-        w = positive_weight(q)
-    elif weight == "balanced":
-        w = None
-    else:
-        w = float(weight)
-    train = feats.where(F.col("split") == "train")
-    if weight == "balanced":
-        n_train = q.train_good + q.train_defective
-        wg = n_train / (2.0 * q.train_good) if q.train_good else 1.0
-        wd = n_train / (2.0 * q.train_defective) if q.train_defective else 1.0
-        train = train.withColumn("weight", F.when(F.col(LABEL_COL) == 1, F.lit(wd)).otherwise(F.lit(wg)))
-    else:
-        train = train.withColumn("weight", tr.weight_column(F.col(LABEL_COL), w))
-    train = train.repartition(parallelism(spark)).persist()
-    pipe = Pipeline(stages=[tr.assembler(features), tr.learner(model_type, **params)])
-    model = pipe.fit(train)
-    train.unpersist()
-    test = feats.where(F.col("split") == "test")
+def split_features(table: DataFrame, recipe: tr.Recipe) -> tuple[DataFrame, DataFrame, smp.Quotas]:
+    """Model features of the training and of the test split, and the split's class counts."""
+    in_test, qt = smp.split_rule(table)
+    feats = tr.recipe_features(table, recipe, keys=[ID_COL, LABEL_COL])
+    return feats.where(~in_test), feats.where(in_test), qt
+
+
+def fit_parts(train: DataFrame, features: list[str], learner, weight: Column, rows: int) -> PipelineModel:
+    """Fit on one example per part; ``rows`` is about their number."""
+    data = tr.training_rows(tr.assembled(train, features), tr.fit_partitions(rows, len(features))).persist()
+    model = tr.fit(data, features, learner, weight)
+    data.unpersist()
+    return model
+
+
+def holdout_scores(spark: SparkSession, model: PipelineModel, test: DataFrame) -> DataFrame:
+    """``(id, response, probability)`` of each test part, stored once for the reports that read it."""
     scored = model.transform(test).select(ID_COL, LABEL_COL, tr.failure_probability().alias("probability"))
-    return pipe, model, scored, q, w
+    return cut_lineage(spark, scored.dropDuplicates([ID_COL]), "holdout_scores")
 
 
 def holdout_metrics(scored: DataFrame, thresholds: list[float], inclusive: bool = True) -> dict:
@@ -124,8 +104,10 @@ def train_production(spark: SparkSession, folder: str, out: str | None = None) -
     """Chained row statistics over the clean sensors, zero fill, 200 boosted trees; threshold 0.35."""
     table, sensors = production_table(spark, folder)
     recipe = tr.Recipe(sensors=sensors, stats="chained", fill="constant", fill_value=0.0)
-    _, model, scored, q, w = fit_and_score(spark, table, recipe, "gbt", PRODUCTION)
-    scored = scored.persist()
+    train, test, q = split_features(table, recipe)
+    w = positive_weight(q)
+    model = fit_parts(train, recipe.features(), tr.gbt(**PRODUCTION), tr.weight_column(F.col(LABEL_COL), w), q.train)
+    scored = holdout_scores(spark, model, test)
     metrics = holdout_metrics(scored, SWEEP_THRESHOLDS + [0.35])
     manifest = {
         "recipe": recipe.to_json(),
@@ -170,11 +152,3 @@ def train_production_model(spark: SparkSession, folder: str) -> DataFrame:
     return fitted.predictions.select(
         ID_COL, LABEL_COL, "probability", (F.col("probability") >= 0.35).cast("int").alias("prediction")
     )
-
-
-def report(bundle: Bundle) -> str:
-    return json.dumps(bundle.manifest.get("metrics", {}), default=str)
-
-
-def workspace(spark: SparkSession) -> str:
-    return checkpoint_root(spark)
