@@ -41,19 +41,6 @@ def lit(value) -> str:
     return str(value)
 
 
-def balanced_sql(op: str, items: Sequence[str], empty: str) -> str:
-    """Join SQL terms with a binary operator as a balanced tree."""
-    items = [f"({i})" for i in items]
-    if not items:
-        return empty
-    while len(items) > 1:
-        nxt = [f"({items[i]} {op} {items[i + 1]})" for i in range(0, len(items) - 1, 2)]
-        if len(items) % 2:
-            nxt.append(items[-1])
-        items = nxt
-    return items[0]
-
-
 def missing_sql(name: str, floating: bool = True) -> str:
     """SQL test for a missing cell: NULL, or NaN in a floating column."""
     c = q(name)

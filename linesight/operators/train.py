@@ -133,7 +133,7 @@ def gbt(
         subsamplingRate=subsample,
         featureSubsetStrategy="all" if colsample >= 1.0 else str(colsample),
         seed=seed,
-        cacheNodeIds=True,
+        cacheNodeIds=False,  # one shallow tree a round is cheaper to send than node ids are to store
         checkpointInterval=10,
     )
 

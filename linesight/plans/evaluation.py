@@ -8,8 +8,6 @@ for DuckDB over the same tables; the tests compare both.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -232,11 +230,6 @@ def cv_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     return ev.rank_combinations(read_table(spark, folder, FOLD_SCORES), top=10)
 
 
-def report_json(df: DataFrame) -> str:
-    """A small result as JSON lines (for logs)."""
-    return "\n".join(json.dumps(r.asDict(recursive=True), default=str) for r in df.toLocalIterator())
-
-
 # ----------------------------------------------------------- reference SQL
 # The same results in DuckDB SQL over views named after the tables.
 

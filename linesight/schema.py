@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType
 
 ID_COL = "id"
 LABEL_COL = "response"
@@ -53,27 +52,12 @@ def sensor_columns(df: DataFrame) -> list[str]:
     return [s.name for s in sensor_catalog(df.columns)]
 
 
-def column_lookup(df: DataFrame) -> dict[str, str]:
-    """Map lower-case names to the table's own spelling."""
-    return {c.lower(): c for c in df.columns}
-
-
-def is_floating(df: DataFrame, name: str) -> bool:
-    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
-
-
 def missing(c: Column | str, floating: bool = True) -> Column:
     """True when a cell is missing: NULL, or NaN in a floating column."""
     c = F.col(c) if isinstance(c, str) else c
     return (c.isNull() | F.isnan(c)) if floating else c.isNull()
 
 
-def nan_to_null(c: Column | str) -> Column:
-    """NaN is a missing marker in the raw data; in Spark it is a value, so map it to NULL."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.when(~F.isnan(c), c)
-
-
 def finite_or_null(c: Column | str) -> Column:
     """Keep finite values; NULL, NaN and both infinities become NULL.
 
