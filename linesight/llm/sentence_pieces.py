@@ -2,7 +2,8 @@
 
 Text is cut into words that no piece can cross.  The pieces found in a word form a
 lattice of edges, and a path through it is chosen by merging: the best-scored edge over
-two neighbouring pieces replaces them until none is left.  The vocabulary is looked up in
+two neighbouring pieces replaces them until none is left.  New words of equal length are
+solved together, by array operations.  The vocabulary is looked up in
 every task (it has a fixed size), and each distinct word is solved once per task, so
 documents never move.
 """
@@ -11,9 +12,11 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+import sys
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import chain, groupby
 
 import numpy as np
 import pandas as pd
@@ -26,10 +29,15 @@ from linesight.sources.tables import read_table
 
 SPACE = "▁"
 #: Leading spaces with letters, one digit, or other characters; used if no piece crosses such words.
-FINE_WORDS = re.compile(rf"{SPACE}*(?:[^\W\d_]+|\d|[^\w{SPACE}]+|_+)|{SPACE}+")
+FINE_WORDS = re.compile(rf"{SPACE}*(?:[^\W\d_²]+|\d|(?:[^\w{SPACE}]|[_²])+)|{SPACE}+")
 WORDS = re.compile(rf"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CACHED_WORDS = 200_000
-CACHED_LENGTH = 40
+#: Texts are split into words together until they hold this many characters.
+BLOCK_LENGTH = 2_000_000
+#: Solved words are kept until they hold this many characters together.
+KNOWN_LENGTH = 2_000_000
+#: Words up to this length are merged together, longer ones each by a heap.
+SHORT_WORD = 40
+NO_EDGE = np.inf
 
 
 class Vocabulary:
@@ -44,18 +52,76 @@ class Vocabulary:
         for byte, i in enumerate(self.byte_ids):
             self.spelled[i] = bytes([byte])
         plain = [i for i in every if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-        self.edges = {self.pieces[i]: (-model.get_score(i), i) for i in plain}
-        fine = all(FINE_WORDS.fullmatch(p) for p in self.edges)
+        self.ids = {self.pieces[i]: i for i in plain}
+        self.costs = {self.pieces[i]: -model.get_score(i) for i in plain}
+        # A symbol is a piece's id or, for a character without a piece, its code above all ids.
+        self.symbols = np.arange(sys.maxunicode + 1) + len(every)
+        for piece in filter(lambda p: len(p) == 1, self.ids):
+            self.symbols[ord(piece)] = self.ids[piece]
+        symbol = lambda part: self.symbols[ord(part)] if len(part) == 1 else self.ids.get(part, -1)
+        edges = [
+            (symbol(p[:k]) << 32 | symbol(p[k:]), self.costs[p], self.ids[p])
+            for p in self.ids for k in range(1, len(p)) if symbol(p[:k]) >= 0 and symbol(p[k:]) >= 0
+        ]
+        pairs, costs, joined = map(np.array, zip(*sorted(edges), (np.iinfo(np.int64).max, NO_EDGE, -1)))
+        self.pairs, self.pair_costs, self.joined = pairs, costs, joined
+        fine = all(FINE_WORDS.fullmatch(p) for p in self.ids)
         self.words = FINE_WORDS if fine else WORDS
         self.known: dict[str, list[int]] = {}
-
-    def path(self, word: str) -> list[int]:
-        """The ids of a word's best path; of equally scored edges the leftmost goes first."""
+        self.known_length = 0
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Find and keep the best path of each word; of equally scored edges the leftmost goes first."""
+        for length, group in groupby(sorted(words, key=len), len):
+            if length > SHORT_WORD:
+                self.known.update((word, self.merged(word)) for word in group)
+            else:
+                self.merge_together(list(group), length)
+
+    def edge(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost and piece of the edge over each pair of neighbouring symbols."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.pair_costs[at], NO_EDGE), self.joined[at]
+
+    def merge_together(self, words: list[str], length: int) -> None:
+        """Merge words of one length in step: each step takes one symbol from every word still open."""
+        row = self.symbols[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)].reshape(-1, length)
+        cost, which = self.edge(row[:, :-1], row[:, 1:])[0], np.arange(len(words))
+        while True:
+            n, width = row.shape
+            every = np.arange(n)
+            k = cost.argmin(1) if width > 1 else np.zeros(n, int)
+            going = cost[every, k] < NO_EDGE if width > 1 else np.zeros(n, bool)
+            for i, symbols in zip(which[~going].tolist(), row[~going].tolist()):
+                self.known[words[i]] = self.spelled_out(symbols)
+            row, cost, which, k = row[going], cost[going], which[going], k[going]
+            if not len(which):
+                break
+            every = every[: len(which)]
+            row[every, k] = self.edge(row[every, k], row[every, k + 1])[1]
+            row = row[np.arange(width) != k[:, None] + 1].reshape(len(which), width - 1)
+            cost = cost[np.arange(width - 1) != k[:, None]].reshape(len(which), width - 2)
+            for at in (k - 1, k):
+                there = (at >= 0) & (at < width - 2)
+                here, at = every[there], at[there]
+                cost[here, at] = self.edge(row[here, at], row[here, at + 1])[0]
+
+    def spelled_out(self, symbols: list[int]) -> list[int]:
+        """Piece ids, with characters that have no piece as bytes."""
+        n = len(self.pieces)
+        if max(symbols) < n:
+            return symbols
+        return [i for s in symbols for i in ([s] if s < n else [self.byte_ids[b] for b in chr(s - n).encode()])]
+
+    def merged(self, word: str) -> list[int]:
+        """The same merges for one word, in a time that grows little faster than its length."""
         end, before, waiting = list(range(1, len(word) + 1)), list(range(-1, len(word) - 1)), []
 
         def offer(left: int, right: int) -> None:
-            if edge := self.edges.get(word[left : end[right]]):
-                heappush(waiting, (edge[0], left, right, end[right]))
+            cost = self.costs.get(word[left : end[right]])
+            if cost is not None:
+                heappush(waiting, (cost, left, right, end[right]))
 
         for k in range(len(word) - 1):
             offer(k, k + 1)
@@ -69,26 +135,32 @@ class Vocabulary:
                 offer(left, stop)
             if before[left] >= 0:
                 offer(before[left], left)
-        ids, at = [], 0
+        symbols, at = [], 0
         while at < len(word):
             piece = word[at : end[at]]
-            edge = self.edges.get(piece)
-            ids += [edge[1]] if edge else [self.byte_ids[b] for b in piece.encode()]
+            symbols.append(self.ids[piece] if len(piece) > 1 else int(self.symbols[ord(piece)]))
             at = end[at]
-        return ids
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
-        for word in self.words.findall(SPACE + text.replace(" ", SPACE)) if text else []:
-            found = self.known.get(word)
-            if found is None:
-                found = self.path(word)
-                if len(word) <= CACHED_LENGTH:
-                    if len(self.known) >= CACHED_WORDS:
-                        self.known.clear()
-                    self.known[word] = found
-            ids += found
-        return ids
+        return self.spelled_out(symbols)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[np.ndarray]:
+        """The piece ids of each text."""
+        block, length = [], 0
+        for text in texts:
+            block.append(self.words.findall(SPACE + text.replace(" ", SPACE)) if text else [])
+            length += len(text)
+            if length > BLOCK_LENGTH:
+                yield from self.looked_up(block)
+                block, length = [], 0
+        yield from self.looked_up(block)
+
+    def looked_up(self, texts: list[list[str]]) -> Iterator[np.ndarray]:
+        new = set().union(*texts).difference(self.known)
+        self.learn(new)
+        self.known_length += sum(map(len, new))
+        for words in texts:
+            yield np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int32)
+        if self.known_length > KNOWN_LENGTH:
+            self.known, self.known_length = {}, 0
 
     def decode(self, ids: list[int]) -> str:
         """Control pieces are silent, and the space before the first word goes."""
@@ -110,10 +182,10 @@ def encode(text: Column, model: str) -> Column:
         vocabulary = load(model)
         for texts in batches:
             ids, restored = [], []
-            for text in texts:
-                found = vocabulary.encode(text or "")
-                ids.append(np.array(found, np.int32))
-                restored.append(vocabulary.decode(found) == (text or ""))
+            texts = texts.fillna("")
+            for text, found in zip(texts, vocabulary.encode(texts)):
+                ids.append(found)
+                restored.append(vocabulary.decode(found.tolist()) == text)
             yield pd.DataFrame({"piece_ids": pd.Series(ids, dtype=object), "restored": restored})
 
     return encoded(text)

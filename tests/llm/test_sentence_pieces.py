@@ -13,9 +13,10 @@ def test_encoding_matches_library(sentences):
     model, ours, rng = SentencePieceProcessor(model_file=sp.model_file()), sp.load(sp.model_file()), random.Random(3)
     texts = ODD + [sentences(200, s) for s in range(5)]
     texts += ["".join(rng.choice("ab ct.e(1_é\n=") for _ in range(60)) for _ in range(300)]
-    for text in texts:
-        assert ours.encode(text) == model.encode(text), text
-        assert ours.decode(ours.encode(text)) == text
+    texts += ["x" * 39 + "é" * n + " " + "\U0001f600" * 45 for n in range(4)]
+    for text, ids in zip(texts, ours.encode(texts), strict=True):
+        assert ids.tolist() == model.encode(text), text
+        assert ours.decode(ids.tolist()) == text
 
 
 def test_documents_are_restored(spark):
