@@ -1,4 +1,4 @@
-"""Jobs that watch the line and the model: stations, thresholds, and late data."""
+"""Jobs that watch the line and the models: stations, thresholds, weekly quality, blends, and late data."""
 
 from __future__ import annotations
 
@@ -9,13 +9,14 @@ from linesight.functions.columns import double_array_sql
 from linesight.operators import evaluate as ev
 from linesight.operators.sampling import ranked
 from linesight.schema import ID_COL, LABEL_COL, sensor_catalog
-from linesight.sources.tables import MEASUREMENTS, NEW_MEASUREMENTS, SCORES, read_table
+from linesight.sources.tables import MEASUREMENTS, NEW_MEASUREMENTS, SCORES, TIMES, read_table
 
 GRID = [k / 100 for k in range(10, 90, 5)]
 FOLDS = 3
 IDS_PER_BUCKET = 65_536
 FALSE_ALARM_COST, MISSED_DEFECT_COST = 10, 500
 WATERMARK_HOURS = [1, 6, 24, 72, 168]
+PRODUCTION_VERSION = "gbt-2026.05-prod"
 
 
 def station_defect_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,6 +79,51 @@ def threshold_stability(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumns({"f1_spread": spread("f1_threshold"), "cost_spread": spread("cost_threshold")})
 
 
+def weekly_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality and cost of each model version by the week in which its parts were made.
+
+    A week is named by its Monday.  Parts without a production time form a week of their own (null).
+    """
+    scores = ev.scored_rows(read_table(spark, folder, SCORES))
+    times = read_table(spark, folder, TIMES).select(ID_COL, "measured_at").dropDuplicates([ID_COL])
+    # Null never equals null in a join, so parts without a week carry an empty name until the end.
+    week = F.coalesce(F.date_trunc("week", "measured_at").cast("date").cast("string"), F.lit(""))
+    keys = ["model_version", "week"]
+    made = scores.join(times, ID_COL, "left").select(*keys[:1], week.alias("week"), LABEL_COL, "score")
+    counts = ev.with_binary_metrics(ev.confusion_at(made, [ev.SAVED_THRESHOLD], keys))
+    auc = ev.exact_auc(ev.cumulative_from_top(ev.score_histogram(made, keys), keys), keys)
+    return counts.join(auc, keys).select(
+        "model_version",
+        F.expr("CAST(nullif(week, '') AS date)").alias("week"),
+        F.expr("tn + fp + fn + tp").alias("n_parts"),
+        "tp", "fp", "fn", "precision", "recall", "f1", "auc",
+        (FALSE_ALARM_COST * F.col("fp") + MISSED_DEFECT_COST * F.col("fn")).alias("total_cost"),
+    )
+
+
+def blend_models(spark: SparkSession, folder: str, production: str = PRODUCTION_VERSION) -> DataFrame:
+    """Whether the mean of another model's and the production model's score ranks parts better than either.
+
+    Each other version is judged on the parts that both have scored.  Means are rounded to 6
+    decimals, so that equal means tie.
+    """
+    scores = ev.scored_rows(read_table(spark, folder, SCORES))
+    ours = scores.where(F.col("model_version") == production).select(ID_COL, F.col("score").alias("ours"))
+    shared = scores.where(F.col("model_version") != production).join(ours, ID_COL)
+    judged = shared.selectExpr(
+        "model_version", LABEL_COL, "stack(3, 'production', ours, 'other', score, 'blend', round((ours + score) / 2, 6)) AS (judged, score)"
+    )
+    keys = ["model_version", "judged"]
+    cum = ev.cumulative_from_top(ev.score_histogram(judged, keys), keys)
+    sizes = cum.groupBy(*keys).agg(F.first("P").alias("n_defective"), F.first(F.expr("P + N")).alias("n_parts"))
+    each = ev.exact_auc(cum, keys).join(sizes, keys)
+    auc = lambda which: F.max(F.when(F.col("judged") == which, F.col("auc"))).alias(f"auc_{which}")
+    found = each.groupBy("model_version").agg(
+        F.first("n_parts").alias("n_parts"), F.first("n_defective").alias("n_defective"), *map(auc, ["production", "other", "blend"])
+    )
+    return found.withColumn("gain", F.col("auc_blend") - F.greatest("auc_production", "auc_other"))
+
+
 def score_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day and candidate watermark window, how many new parts would come too late and by how much.
 
@@ -143,3 +189,35 @@ e AS (SELECT a::DATE AS day, w AS window_hours, CASE WHEN lag > w * 3600 THEN la
 SELECT day, window_hours, count(*) AS n_parts, count(excess) AS n_late, avg(excess) AS mean_excess_s, max(excess) AS max_excess_s
 FROM e GROUP BY ALL
 """
+
+WEEKLY_MODEL_REPORT_SQL = """
+WITH t AS (SELECT DISTINCT id, measured_at FROM part_times),
+s AS (SELECT DISTINCT id, model_version, response, score FROM part_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+w AS (SELECT model_version, date_trunc('week', measured_at)::DATE AS week, response, score FROM s LEFT JOIN t USING (id)),
+r AS (SELECT *, rank() OVER (PARTITION BY model_version, week ORDER BY score)
+              + (count(*) OVER (PARTITION BY model_version, week, score) - 1) / 2 AS mid FROM w),
+c AS (SELECT model_version, week, count(*) AS n_parts, count(*) FILTER (response = 1) AS p,
+             count(*) FILTER (response = 1 AND score >= 0.35) AS tp, count(*) FILTER (response = 0 AND score >= 0.35) AS fp,
+             count(*) FILTER (response = 1 AND score < 0.35) AS fn, sum(mid) FILTER (response = 1) AS ranks
+      FROM r GROUP BY ALL)
+SELECT model_version, week, n_parts, tp, fp, fn, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+       coalesce(tp / nullif(p, 0), 0) AS recall, coalesce(2 * tp / nullif(tp + fp + p, 0), 0) AS f1,
+       (ranks - p * (p + 1) / 2) / nullif(p * (n_parts - p), 0) AS auc, 10 * fp + 500 * fn AS total_cost
+FROM c
+"""
+
+BLEND_MODELS_SQL = """
+WITH s AS (SELECT DISTINCT id, model_version, response, score FROM part_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+b AS (SELECT o.model_version, o.response, p.score AS production, o.score AS other, round((p.score + o.score) / 2, 6) AS blend
+      FROM s o JOIN s p USING (id) WHERE p.model_version = 'gbt-2026.05-prod' AND o.model_version <> p.model_version),
+u AS (UNPIVOT b ON production, other, blend INTO NAME judged VALUE score),
+r AS (SELECT *, rank() OVER (PARTITION BY model_version, judged ORDER BY score)
+              + (count(*) OVER (PARTITION BY model_version, judged, score) - 1) / 2 AS mid FROM u),
+c AS (SELECT model_version, judged, count(*) AS n, count(*) FILTER (response = 1) AS p, sum(mid) FILTER (response = 1) AS ranks
+      FROM r GROUP BY ALL),
+a AS (SELECT model_version, judged, n, p, (ranks - p * (p + 1) / 2) / nullif(p * (n - p), 0) AS auc FROM c),
+m AS (SELECT model_version, any_value(n) AS n_parts, any_value(p) AS n_defective, max(auc) FILTER (judged = 'production') AS auc_production,
+             max(auc) FILTER (judged = 'other') AS auc_other, max(auc) FILTER (judged = 'blend') AS auc_blend
+      FROM a GROUP BY ALL)
+SELECT *, auc_blend - greatest(auc_production, auc_other) AS gain FROM m
+"""

@@ -12,6 +12,7 @@ MEASUREMENTS = "part_measurements"
 NEW_MEASUREMENTS = "new_part_measurements"
 REQUESTS = "score_requests"
 SCORES = "part_scores"
+TIMES = "part_times"
 SCENARIOS = "what_if_scenarios"
 FOLD_SCORES = "tuning_fold_scores"
 RUN_METRICS = "run_metrics"

@@ -13,6 +13,7 @@ TABLES = [
     "new_part_measurements",
     "score_requests",
     "part_scores",
+    "part_times",
     "what_if_scenarios",
     "tuning_fold_scores",
     "run_metrics",

@@ -1,4 +1,4 @@
-"""Station rates, threshold movement and lateness, against hand-computed values and reference SQL."""
+"""Station rates, threshold movement, weekly quality, blends and lateness, against hand-computed values and reference SQL."""
 
 from __future__ import annotations
 
@@ -13,6 +13,8 @@ PAIRS = {
     monitoring.station_defect_rates: monitoring.STATION_DEFECT_RATES_SQL,
     monitoring.threshold_stability: monitoring.THRESHOLD_STABILITY_SQL,
     monitoring.score_lateness: monitoring.SCORE_LATENESS_SQL,
+    monitoring.weekly_model_report: monitoring.WEEKLY_MODEL_REPORT_SQL,
+    monitoring.blend_models: monitoring.BLEND_MODELS_SQL,
 }
 
 
@@ -21,8 +23,8 @@ PAIRS = {
 def test_matches_reference_sql(spark, job, scale):
     out = job(spark, data_dir(scale))
     duck = duckdb_frame(data_dir(scale), PAIRS[job])
-    if "day" in out.columns:
-        out, duck = out.withColumn("day", out.day.cast("string")), duck.assign(day=duck.day.astype(str).str[:10])
+    for c in {"day", "week"} & set(out.columns):
+        out, duck = out.withColumn(c, out[c].cast("string")), duck.assign(**{c: duck[c].dt.strftime("%Y-%m-%d")})
     assert_same(out, duck)
 
 
@@ -42,3 +44,13 @@ def test_lateness_by_hand(spark, tmp_path):
     table.write.parquet(f"{tmp_path}/new_part_measurements.parquet")
     got = {r.window_hours: (r.n_parts, r.n_late, r.max_excess_s) for r in monitoring.score_lateness(spark, str(tmp_path)).collect()}
     assert got[1] == (4, 2, 6 * 3600) and got[6] == (4, 2, 3600) and got[24] == (4, 0, None)
+
+
+def test_blend_by_hand(spark, tmp_path):
+    # made-up scores: each model misorders one pair, their mean none; part 4 has no production score
+    prod, other = monitoring.PRODUCTION_VERSION, "other"
+    scores = {prod: [(1, 1, 0.9), (2, 1, 0.3), (3, 0, 0.4)], other: [(1, 1, 0.5), (2, 1, 0.9), (3, 0, 0.6), (4, 0, 0.99)]}
+    rows = [(*part, version) for version, parts in scores.items() for part in parts]
+    table = spark.createDataFrame(rows + rows[:2], "id long, response int, score double, model_version string")
+    table.write.parquet(f"{tmp_path}/part_scores.parquet")
+    assert [tuple(r) for r in monitoring.blend_models(spark, str(tmp_path)).collect()] == [(other, 3, 2, 0.5, 0.5, 1.0, 0.5)]
