@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linesight.functions.columns import long_values
-from linesight.operators import clean, profile
+from linesight.operators import clean, correlate, profile
 from linesight.schema import ID_COL, LABEL_COL, sensor_columns
-from linesight.session import run_folder
+from linesight.session import cut_lineage, run_folder
 from linesight.sources.tables import MEASUREMENTS, NEW_MEASUREMENTS, read_table
 
 SENSOR_RE = r"(?i)^l\d+_s\d+_f\d+$"
@@ -114,6 +114,23 @@ def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def drop_correlated_sensors(spark: SparkSession, folder: str, limit: float = 0.95, out: str | None = None) -> DataFrame:
+    """Which sensors that survive the 90% rule nearly repeat an earlier one (``abs(r)`` over ``limit``).
+
+    Writes id, label and the kept sensors of each distinct part.
+    """
+    df = _measurements(spark, folder)
+    dense = {r["feature"] for r in drop_sparse_columns(spark, folder).where("kept").collect()}
+    sensors = [c for c in sensor_columns(df) if c.lower() in dense]
+    parts = cut_lineage(spark, df.select(ID_COL, LABEL_COL, *sensors).dropDuplicates([ID_COL]), "correlated_parts")
+    pairs = correlate.pair_correlations(parts, sensors).toPandas()  # at most one row per pair of columns
+    largest, kept = correlate.keep_uncorrelated(pairs, len(sensors), limit)
+    remaining = [c for c, stays in zip(sensors, kept) if stays]
+    parts.select(ID_COL, LABEL_COL, *remaining).write.parquet(out or run_folder(spark, "drop_correlated_sensors"))
+    found = list(zip([c.lower() for c in sensors], largest, kept))
+    return spark.createDataFrame(found, "feature string, max_abs_r double, kept boolean")
+
+
 def _half_missing_sensors(df: DataFrame) -> list[str]:
     return clean.keep_by_missing(clean.sensor_missing_rates(df), 0.5)
 
