@@ -16,13 +16,13 @@ from pyspark.sql.types import StructType
 from linesight.schema import ID_COL
 
 
-def scored_stream(bundle, stream: DataFrame) -> DataFrame:
+def scored_stream(bundle, stream: DataFrame, time: str = "loaded_at") -> DataFrame:
     from linesight.plans.modeling import score_with
 
-    scored = score_with(bundle, stream, keys=[ID_COL, "loaded_at"])
+    scored = score_with(bundle, stream, keys=[ID_COL, time])
     return scored.select(
         ID_COL,
-        "loaded_at",
+        time,
         F.col("probability").alias("failure_probability"),
         (F.col("probability") >= bundle.threshold).cast("int").alias("prediction"),
     )
@@ -38,11 +38,12 @@ def score_stream(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
     file_glob: str | None = None,
+    time: str = "loaded_at",
 ):
     """Run the scoring stream from the Parquet files landing in folder ``source`` into ``sink``.
 
     ``file_glob`` restricts which file names of the folder belong to the
-    stream.  With ``available_now`` the query drains what has arrived and
+    stream, and ``time`` is the time column kept beside each score.  With ``available_now`` the query drains what has arrived and
     stops; otherwise it keeps running and the handle is returned.
     """
     reader = spark.readStream.schema(schema)
@@ -52,7 +53,7 @@ def score_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source)
     writer = (
-        scored_stream(bundle, stream)
+        scored_stream(bundle, stream, time)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", sink)
@@ -63,3 +64,13 @@ def score_stream(
         query.awaitTermination()
         return query
     return writer.start()
+
+
+def daily_alarms(scored: DataFrame) -> DataFrame:
+    """Parts and alarms per production day (UTC) of a sink that keeps ``measured_at``, at any moment.
+
+    A part counts once, in the day it was made, however often and late it arrived.
+    """
+    days = scored.dropDuplicates([ID_COL]).groupBy(F.to_date("measured_at").alias("day"))
+    counts = days.agg(F.count("*").alias("n_parts"), F.sum("prediction").alias("n_alarms"))
+    return counts.withColumn("alarm_rate", F.col("n_alarms") / F.col("n_parts"))

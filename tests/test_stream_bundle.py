@@ -11,6 +11,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from linesight.operators import train as tr
+from linesight.plans import scoring
 from linesight.plans.modeling import score_with
 from linesight.sources.bundle import Bundle, load_bundle, save_bundle
 from linesight.streaming.score_stream import score_stream
@@ -71,3 +72,17 @@ def test_stream_resumes_without_loss_or_repeats(spark):
     for r in out.collect():
         assert r["failure_probability"] == batch[r["id"]]
         assert r["prediction"] == int(r["failure_probability"] >= 0.35)
+
+
+def test_alarm_rate_survives_restart(spark, monkeypatch, tmp_path):
+    bundle = _bundle(spark)
+    monkeypatch.setattr(scoring, "production_bundle", lambda *_: bundle)
+    # made-up days: every third part was made a day earlier, part 7 at an unknown time
+    made = F.expr("CASE WHEN id <> 7 THEN timestamp'2026-03-02 12:00:00' - make_interval(0, 0, 0, int(id % 3 = 0)) END")
+    for ids in (range(30), [*range(30, 45), 3]):  # part 3 is delivered twice
+        _parts(spark, ids).withColumn("measured_at", made).write.mode("append").parquet(f"{tmp_path}/new_part_measurements.parquet")
+        got = {str(r.day): (r.n_parts, r.n_alarms) for r in scoring.monitor_alarm_rate(spark, str(tmp_path), f"{tmp_path}/out").collect()}
+    alarms = {r.id for r in score_with(bundle, _parts(spark, range(45)), keys=["id"]).where("probability >= 0.35").collect()}
+    days = {"2026-03-01": set(range(0, 45, 3)), "None": {7}}
+    days["2026-03-02"] = set(range(45)) - days["2026-03-01"] - {7}
+    assert alarms and got == {day: (len(ids), len(ids & alarms)) for day, ids in days.items()}
