@@ -1,10 +1,15 @@
-"""Modified Kneser-Ney model of the characters in words, kept in sorted hash arrays."""
+"""Modified Kneser-Ney model of the characters in words, computed by Spark joins.
 
-from __future__ import annotations
+The n-gram tables stay in Spark, so n-grams have the same length however many there are.
+"""
 
-from dataclasses import dataclass
+from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from linesight.session import cut_lineage
 
 START, END = "\x02", "\x03"
 
@@ -31,82 +36,38 @@ def windows(words: list[str], order: int) -> tuple[np.ndarray, np.ndarray]:
     return codes[last[:, None] + np.arange(1 - order, 1)], np.repeat(np.arange(len(words)), lengths)
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What is taken from n-grams seen once, twice, and three or more times (at positions 1 to 3)."""
-    n1, n2, n3, n4 = (max(1, int((counts == k).sum())) for k in range(1, 5))
-    share = n1 / (n1 + 2 * n2)
-    taken = [1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3]
-    return np.array([0, *(min(max(d, 0.1), 0.9 * k) for k, d in enumerate(taken, 1))])
-
-
-@dataclass
-class Level:
-    """N-grams of one length: sorted hashes with log probabilities, contexts with log back-off weights."""
-
-    grams: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_weight: np.ndarray
-
+def discounts(table: DataFrame) -> DataFrame:
+    """``lang, taken``: what is taken from n-grams seen once, twice, and three or more times (at positions 1 to 3)."""
+    found = table.groupBy("lang").agg(*[F.greatest(F.lit(1), F.count_if(F.col("n") == k)).alias(f"n{k}") for k in range(1, 5)])
+    taken = [f"least(greatest({k} - {k + 1} * n1 / (n1 + 2 * n2) * n{k + 1} / n{k}, 0.1D), {0.9 * k}D)" for k in range(1, 4)]
+    return found.selectExpr("lang", f"array(0D, {', '.join(taken)}) AS taken")
 
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return at, keys[at] == wanted
 
+def probabilities(spark: SparkSession, grams: DataFrame) -> DataFrame:
+    """``lang, c0, c1, ..., p``: interpolated probability of each n-gram's last character after the others.
 
-@dataclass
-class KneserNey:
-    """Interpolated probabilities for each length, the shortest first."""
-
-    levels: list[Level]
-
-    @classmethod
-    def fit(cls, grams: np.ndarray, counts: np.ndarray) -> KneserNey:
-        """``grams`` holds distinct n-grams, one code point a column.
-
-        Shorter n-grams count how many different characters precede them.
-        """
-        tables = [(grams, counts)]
-        while tables[-1][0].shape[1] > 1:
-            shorter = tables[-1][0][:, 1:]
-            _, first, n = np.unique(hashes(shorter), return_index=True, return_counts=True)
-            tables.append((shorter[first], n))
-        levels: list[Level] = []
-        for grams, counts in reversed(tables):
-            taken = discounts(counts)[np.minimum(counts, 3)]
-            contexts, at = np.unique(hashes(grams[:, :-1]), return_inverse=True)
-            total = np.bincount(at, counts)
-            weight = np.bincount(at, taken) / total
-            if levels:
-                lower = np.exp(levels[-1].log_p[_find(levels[-1].grams, hashes(grams[:, 1:]))[0]])
-            else:
-                lower = 1 / (len(grams) + 1)
-            p = (counts - taken) / total[at] + weight[at] * lower
-            keys = hashes(grams)
-            order = np.argsort(keys)
-            levels.append(
-                Level(keys[order], np.log(p[order]).astype(np.float32), contexts, np.log(weight).astype(np.float32))
-            )
-        return cls(levels)
-
-    @property
-    def order(self) -> int:
-        return len(self.levels)
-
-    def log_probability(self, grams: np.ndarray) -> np.ndarray:
-        """Natural log probability of each row's last character after the others."""
-        out, rest = np.zeros(len(grams)), np.arange(len(grams))
-        for length in range(self.order, 0, -1):
-            level, wanted = self.levels[length - 1], grams[rest][:, -length:]
-            at, hit = _find(level.grams, hashes(wanted))
-            out[rest[hit]] += level.log_p[at[hit]]
-            rest, wanted = rest[~hit], wanted[~hit]
-            at, hit = _find(level.contexts, hashes(wanted[:, :-1]))
-            out[rest[hit]] += level.log_weight[at[hit]]
-        out[rest] -= np.log(len(self.levels[0].grams) + 1)
-        return out
-
-    def words(self, words: list[str]) -> np.ndarray:
-        """Log probability of each word, its end included."""
-        grams, owner = windows(words, self.order)
-        return np.bincount(owner, self.log_probability(grams), len(words))
+    ``grams (lang, c0, c1, ..., n)`` holds distinct n-grams, one code point a column.  Shorter
+    n-grams count how many different characters precede them.
+    """
+    names = [c for c in grams.columns if c not in ("lang", "n")]
+    tables = [grams]
+    for k in range(1, len(names)):
+        shorter = tables[-1].groupBy("lang", *names[k:]).agg(F.count("*").alias("n"))
+        tables.append(cut_lineage(spark, shorter, "grams"))
+    lower = None
+    for k in reversed(range(len(names))):
+        # A context is followed by at most as many rows as there are characters.
+        context = Window.partitionBy("lang", *names[k:-1])
+        rows = tables[k].join(F.broadcast(discounts(tables[k])), "lang")
+        rows = rows.withColumn("taken", F.expr("taken[int(least(n, 3))]")).select(
+            "lang",
+            *names[k:],
+            ((F.col("n") - F.col("taken")) / F.sum("n").over(context)).alias("own"),
+            (F.sum("taken").over(context) / F.sum("n").over(context)).alias("weight"),
+            (1 / (F.count("*").over(context) + 1)).alias("even"),
+        )
+        below = F.col("even")
+        if lower is not None:
+            rows, below = rows.join(lower, ["lang", *names[k + 1 :]]), F.col("p")
+        lower = rows.select("lang", *names[k:], (F.col("own") + F.col("weight") * below).alias("p"))
+    return lower

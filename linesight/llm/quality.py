@@ -1,16 +1,20 @@
-"""Quality rules: simple text counts, and perplexity bands of a character model per language.
+"""Quality rules: simple text counts, and perplexity limits from a character model per language.
 
-Spark counts the words of every document, turns the distinct words into character
-n-grams and sums those into one modified Kneser-Ney model per language.  A document's
-perplexity is its average over all its words.  Each language's documents set its upper
-and lower limit, so text that is too odd or too monotonous for its language goes.
+Spark counts the words of every document, turns the different words into character
+n-grams and sums those into one modified Kneser-Ney model per language.  Each word is
+scored by the language it fits best among those that use it, so a text in two languages
+is no odder than its parts.  A document's perplexity is its average over all its words.
+Each language's documents set its upper and lower limit, so text that is too odd or too
+monotonous for its language goes.
+
+N-grams and words may be more than one machine holds.  Tasks look up the most frequent
+ones in memory and Spark joins the others; results do not depend on which were which.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -18,20 +22,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linesight.llm.kneser_ney import KneserNey, windows
+from linesight.llm.kneser_ney import hashes, probabilities, windows
 from linesight.llm.text import word_blocks
 from linesight.session import cut_lineage
 from linesight.sources.tables import read_table
 
 LONGEST_GRAM = 4
-MOST_GRAMS = 10_000_000
+HELD_GRAMS = 2_000_000
 HELD_WORDS = 200_000
-WORDS_AT_ONCE = 20_000
 REPEATED_WINDOW = 5
-FENCE = 8.0
+BELOW = 8.0
+ABOVE = 8.0
 SHORT_TEXT = 200
 NO_LANGUAGE = ""
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+OTHER_WORDS = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -97,57 +102,77 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def count_grams(words: DataFrame, order: int) -> DataFrame:
-    """``lang, c0, c1, ..., n``: the character n-grams of all words, one code point a column."""
+    """``lang, c0, c1, ..., n``: the character n-grams of all words, one code point a column.
+
+    Each different word counts once, so neither copies nor frequent words shape the model.
+    """
     names = [f"c{k}" for k in range(order)]
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                grams, owner = windows([w.decode() for w in rows["word"]], order)
+                grams, _ = windows([w.decode() for w in rows["word"]], order)
                 out = pd.DataFrame(grams.astype(np.int64), columns=names)
-                out["n"] = rows["n"].to_numpy()[owner]
-                yield out.groupby(names, as_index=False)["n"].sum().assign(lang=lang)[["lang", *names, "n"]]
+                yield out.groupby(names, as_index=False).size().rename(columns={"size": "n"}).assign(lang=lang)
 
     columns = ", ".join(f"{c} long" for c in names)
     found = words.mapInPandas(counted, f"lang string, {columns}, n long")
     return found.groupBy("lang", *names).agg(F.sum("n").alias("n"))
 
 
-@dataclass
-class PerplexityModel:
-    """One character model per language."""
-
-    models: dict[str, KneserNey]
-
-    def rate(self, docs: DataFrame, text: str, lang: str, into: str) -> DataFrame:
-        """``docs`` with a struct ``into``: the measures and ``surprise``, the mean negative log probability a character."""
-
-        schema = ", ".join(f"{name} long" for name in MEASURES) + ", surprise double"
+def frequent_from(table: DataFrame, most: int) -> int:
+    """The smallest power of two (or 0) so that at most ``most`` rows have that ``n`` or more."""
+    sizes = table.groupBy(F.length(F.bin("n")).alias("bits")).count().collect()
+    held = 0
+    for row in sorted(sizes, reverse=True):
+        held += row["count"]
+        if held > most:
+            return 1 << row.bits
+    return 0
+
+
+def score_words(spark: SparkSession, words: DataFrame) -> DataFrame:
+    """``word, n, log_p`` of ``words (lang, word, n)``: the best log probability among the languages that use the word."""
+    words = cut_lineage(spark, words.withColumn("id", F.monotonically_increasing_id()), "words")
+    grams = cut_lineage(spark, count_grams(words, LONGEST_GRAM), "grams")
+    names = [f"c{k}" for k in range(LONGEST_GRAM)]
+    rated = probabilities(spark, grams).join(grams, ["lang", *names])
+    rated = cut_lineage(spark, rated.select("lang", *names, "n", F.log("p").alias("log_p")), "grams")
+
+    least = frequent_from(rated, HELD_GRAMS)
+    known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
+    for lang, rows in rated.where(F.col("n") >= least).drop("n").toPandas().groupby("lang"):
+        keys = hashes(rows[names].to_numpy())
+        order = np.argsort(keys)
+        known[lang] = keys[order], rows["log_p"].to_numpy()[order]
+
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """A row with the sum over known n-grams for each word, and a row for each other n-gram."""
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                found, owner = windows([w.decode() for w in rows["word"]], LONGEST_GRAM)
+                keys, values = known.get(lang, (np.zeros(1, np.uint64), np.zeros(1)))
+                wanted = hashes(found)
+                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                hit = keys[at] == wanted if lang in known else np.zeros(len(at), bool)
+                yield rows.assign(log_p=np.bincount(owner[hit], values[at[hit]], len(rows)), **dict.fromkeys(names))
+                if not hit.all():
+                    other = pd.DataFrame(found[~hit].astype(np.int64), columns=names)
+                    yield other.assign(id=rows["id"].to_numpy()[owner[~hit]], lang=lang, word=None, n=None, log_p=None)
 
-        @F.pandas_udf(schema)
-        def rated(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-            known: dict[str, dict[bytes, float]] = defaultdict(dict)
-            for texts, langs in batches:
-                rows = []
-                for value, language in zip(texts, langs):
-                    words, counts = measure(value or "")
-                    rows.append([*counts, self._surprise(words, counts[1], language, known[language])])
-                    if len(known[language]) > HELD_WORDS:
-                        known[language].clear()
-                yield pd.DataFrame(rows, columns=[*MEASURES, "surprise"])
+    columns = ", ".join(f"{c} long" for c in names)
+    scored = words.mapInPandas(summed, f"id long, lang string, word binary, n long, log_p double, {columns}")
+    if least:
+        scored = cut_lineage(spark, scored, "words")
+        other = scored.where("word IS NULL").drop("log_p").join(rated.drop("n"), ["lang", *names])
+        scored = _with_rest(scored.where("word IS NOT NULL"), other.groupBy("id").agg(F.sum("log_p").alias("rest")))
+    best = scored.groupBy("word").agg(F.sum("n").alias("n"), F.max("log_p").alias("log_p"))
+    return cut_lineage(spark, best, "words")
 
-        return docs.withColumn(into, rated(F.col(text).cast("string"), language_of(lang)))
 
-    def _surprise(self, words: list[bytes], characters: int, language: str, known: dict[bytes, float]) -> float:
-        """``known`` keeps the log probabilities of words seen before."""
-        model = self.models.get(language)
-        if model is None or not words:
-            return 0.0
-        new = list(set(words).difference(known))
-        for start in range(0, len(new), WORDS_AT_ONCE):
-            part = new[start : start + WORDS_AT_ONCE]
-            known.update(zip(part, model.words([w.decode() for w in part]).tolist()))
-        return -sum(map(known.__getitem__, words)) / (characters + len(words))
+def _with_rest(scored: DataFrame, rest: DataFrame) -> DataFrame:
+    """Add ``rest (id, rest)`` to the ``log_p`` of ``scored``."""
+    return scored.join(rest, "id", "left").withColumn("log_p", F.col("log_p") + F.coalesce("rest", F.lit(0.0))).drop("rest")
 
 
 def language_of(lang: str) -> Column:
@@ -155,25 +180,9 @@ def language_of(lang: str) -> Column:
     return F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE))
 
 
-def train(spark: SparkSession, docs: DataFrame, text: str = "text", lang: str = "lang") -> PerplexityModel:
-    """Count all words of all documents and fit one model per language.
-
-    The model is sent to every task, so its size is checked: n-grams are as long as
-    possible, up to ``LONGEST_GRAM``, with at most ``MOST_GRAMS`` different ones.
-    """
-    words = cut_lineage(spark, count_words(docs.select(language_of(lang).alias("lang"), F.col(text).alias("text"))), "words")
-    order = LONGEST_GRAM
-    grams = cut_lineage(spark, count_grams(words, order), "grams")
-    while order > 1 and grams.count() > MOST_GRAMS:
-        order -= 1
-        grams = cut_lineage(spark, count_grams(words, order), "grams")
-    table = grams.toPandas()
-    return PerplexityModel(
-        {
-            lang: KneserNey.fit(rows[[f"c{k}" for k in range(order)]].to_numpy(), rows["n"].to_numpy())
-            for lang, rows in table.groupby("lang")
-        }
-    )
+def text_key(text: str) -> Column:
+    """A digest that equal texts share; null counts as empty."""
+    return F.unhex(F.md5(F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary")))
 
 
 def base_failed(rated: str) -> Column:
@@ -181,47 +190,79 @@ def base_failed(rated: str) -> Column:
     return F.expr(f"{rated}.n_words < 10 OR 100 * {rated}.n_repeat_words > 20 * {rated}.n_words")
 
 
-def limits(rated: DataFrame, lang: str, column: str) -> dict[str, tuple[float, float]]:
-    """For each language the centre of its documents' surprise and how far it may reach either way.
+def limits(rated: DataFrame) -> DataFrame:
+    """``lang, low, high, spread``: the quartiles of each language's surprise, and the distance between them.
 
-    The band reaches ``FENCE`` quartile distances beyond the middle half of the documents
-    that pass the base rules.
+    They are taken over the documents that pass the base rules.
     """
-    quartiles = F.percentile_approx(f"{column}.surprise", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
-    found = rated.where(~base_failed(column)).groupBy(language_of(lang).alias("lang")).agg(quartiles.alias("q"))
-    return {r.lang: (sum(r.q) / 2, (FENCE + 0.5) * (r.q[1] - r.q[0])) for r in found.collect()}
+    texts = rated.where(~base_failed("rated")).select("lang", "text_key", "rated.surprise")
+    found = texts.groupBy("lang").agg(F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias("q"))
+    return found.selectExpr("lang", "q[0] AS low", "q[1] AS high", "q[1] - q[0] AS spread")
 
 
-def judge(bands: dict[str, tuple[float, float]], lang: str, column: str) -> Column:
-    """Whether a rated document passes the base rules and lies in its language's band.
+def within_limits() -> Column:
+    """Whether a rated document lies at most ``BELOW`` or ``ABOVE`` spreads outside its language's quartiles.
 
     A mean over few words varies more, so the band widens for texts that are not much
     longer than ``SHORT_TEXT`` words.
     """
-    inside = F.lit(True)
-    if bands:
-        band = F.create_map(*[F.lit(x) for k, v in bands.items() for x in (k, list(v))])[language_of(lang)]
-        off = F.abs(F.col(f"{column}.surprise") - band[0])
-        inside = F.coalesce(off <= band[1] * F.expr(f"sqrt(1 + {SHORT_TEXT} / {column}.n_words)"), F.lit(True))
-    return F.when(base_failed(column), False).otherwise(inside)
+    reach = f"spread * sqrt(1 + {SHORT_TEXT} / rated.n_words)"
+    return F.expr(f"coalesce(rated.surprise BETWEEN low - {BELOW} * {reach} AND high + {ABOVE} * {reach}, true)")
+
 
+def rate_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The stored ``doc_id, lang, text_key, rated, kept`` of ``docs (doc_id, text, lang)``.
 
-def rate_documents(spark: SparkSession, docs: DataFrame) -> tuple[PerplexityModel, DataFrame]:
-    """The model of ``docs (doc_id, text, lang)`` and the stored ``doc_id, lang, rated`` of each."""
-    slim = docs.select("doc_id", "text", "lang")
-    model = train(spark, slim)
-    return model, cut_lineage(spark, model.rate(slim, "text", "lang", "rated").drop("text"), "rated")
+    ``rated`` holds the ``MEASURES`` and ``surprise``, the mean negative log probability a character.
+    """
+    slim = docs.select("doc_id", language_of("lang").alias("lang"), F.col("text").cast("string").alias("text"))
+    words = score_words(spark, count_words(slim))
+    least = frequent_from(words, HELD_WORDS)
+    frequent = words.where(F.col("n") >= least).select("word", "log_p").toPandas()
+    known: dict[bytes, float] = dict(zip(map(bytes, frequent["word"]), frequent["log_p"].tolist()))
+
+    def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, sums, others = [], [], []
+            for text in batch.column("text"):
+                found, counts = measure(text.as_py() or "")
+                other = Counter(w for w in found if w not in known) if least else {}
+                rows.append(counts)
+                sums.append(sum(known[w] for w in found if w in known) if other else sum(map(known.__getitem__, found)))
+                others.append(list(other.items()))
+            columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(MEASURES))]
+            other = pa.array([[{"word": w, "times": n} for w, n in o] for o in others], OTHER_WORDS)
+            kept = batch.drop_columns(["text"])
+            yield pa.record_batch(
+                [*kept.columns, *columns, pa.array(sums, pa.float64()), other],
+                [*kept.schema.names, *MEASURES, "log_p", "others"],
+            )
+
+    keyed = slim.withColumn("text_key", text_key("text")).withColumn("id", F.monotonically_increasing_id())
+    kind = keyed.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, lang string, text_key binary, id long, {', '.join(f'{m} long' for m in MEASURES)}"
+    keyed = keyed.select("doc_id", "lang", "text_key", "id", "text")
+    rated = keyed.mapInArrow(measured, f"{schema}, log_p double, others array<struct<word: binary, times: long>>")
+    rated = cut_lineage(spark, rated, "rated")
+    if least:
+        other = rated.select("id", F.inline("others")).join(words, "word")
+        other = other.groupBy("id").agg(F.sum(F.col("times") * F.col("log_p")).alias("rest"))
+        rated = _with_rest(rated.drop("others"), other)
+    surprise = F.expr("CASE WHEN n_words > 0 THEN -log_p / (word_chars + n_words) ELSE 0D END").alias("surprise")
+    rated = cut_lineage(spark, rated.select("doc_id", "lang", "text_key", F.struct(*MEASURES, surprise).alias("rated")), "rated")
+    return rated.join(F.broadcast(limits(rated)), "lang", "left").select(
+        "doc_id", "lang", "text_key", "rated", (~base_failed("rated") & within_limits()).alias("kept")
+    )
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text measures of every document and whether it is worth keeping."""
-    _, rated = rate_documents(spark, read_table(spark, folder, "documents"))
-    kept = judge(limits(rated, "lang", "rated"), "lang", "rated")
+    rated = rate_documents(spark, read_table(spark, folder, "documents"))
     return rated.select(
         "doc_id",
         *[f"rated.{name}" for name in MEASURES],
         base_failed("rated").alias("base_failed"),
-        kept.alias("kept"),
+        "kept",
         "rated.surprise",
     )
 
@@ -229,8 +270,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def good_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that pass, with all their columns.
 
-    The second rating takes less than sending every text through a join would.
+    A verdict depends on text and language only, so rows are matched by those.
     """
-    model, rated = rate_documents(spark, docs)
-    kept = judge(limits(rated, "lang", "rated"), "lang", "_rated")
-    return model.rate(docs, "text", "lang", "_rated").where(kept).drop("_rated")
+    bad = rate_documents(spark, docs).where("NOT kept").select(F.col("lang").alias("_lang"), F.col("text_key").alias("_key"))
+    bad = cut_lineage(spark, bad.distinct(), "rejected")
+    return docs.join(bad, (language_of("lang") == bad["_lang"]) & (text_key("text") == bad["_key"]), "left_anti")

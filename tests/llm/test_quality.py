@@ -3,11 +3,10 @@ import os
 import re
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from linesight.llm import quality
-from linesight.llm.kneser_ney import END, START, KneserNey, discounts, windows
+from linesight.llm.kneser_ney import END, START, probabilities, windows
 
 
 def plain_measures(text):
@@ -24,6 +23,13 @@ def test_measures_match_plain_definition(sentences):
         assert quality.measure(text)[1] == plain_measures(text)
 
 
+def discounts(counts):
+    n1, n2, n3, n4 = (max(1, sum(c == k for c in counts)) for k in range(1, 5))
+    share = n1 / (n1 + 2 * n2)
+    taken = [1 - 2 * share * n2 / n1, 2 - 3 * share * n3 / n2, 3 - 4 * share * n4 / n3]
+    return [0, *(min(max(d, 0.1), 0.9 * k) for k, d in enumerate(taken, 1))]
+
+
 def plain_model(counts, order):
     """Modified Kneser-Ney by its textbook recursion."""
     tables = {order: counts}
@@ -32,7 +38,7 @@ def plain_model(counts, order):
         for gram in tables[k + 1]:
             before[gram[1:]].add(gram[0])
         tables[k] = {g: len(s) for g, s in before.items()}
-    taken = {k: discounts(np.array(list(t.values()))) for k, t in tables.items()}
+    taken = {k: discounts(t.values()) for k, t in tables.items()}
 
     def p(gram):
         k = len(gram)
@@ -48,20 +54,39 @@ def plain_model(counts, order):
     return p
 
 
-def test_model_matches_plain_recursion(sentences):
-    words, order = sentences(80, 4).split(), 3
-    counts = Counter()
-    for w in words:
-        padded = START * 2 + w + END
-        counts.update(padded[i : i + order] for i in range(len(w) + 1))
-    grams = np.array([[ord(c) for c in g] for g in counts])
-    model, p = KneserNey.fit(grams, np.array(list(counts.values()))), plain_model(counts, order)
-    tried = ["river1", "unseen", "Ü", "x", "stonestone7"]
-    for word, got in zip(tried, model.words(tried)):
-        padded = START * 2 + word + END
-        assert got == pytest.approx(sum(math.log(p(padded[i : i + order])) for i in range(len(word) + 1)), rel=1e-4)
-    following = [[ord("r"), ord("i"), ord(c)] for c in sorted({g[-1] for g in counts})]
-    assert np.exp(model.log_probability(np.array(following))).sum() < 1
+def counted_grams(words, order):
+    padded = [START * (order - 1) + w + END for w in words]
+    return Counter(w[i : i + order] for w in padded for i in range(len(w) - order + 1))
+
+
+def test_model_matches_plain_recursion(spark, sentences):
+    counts = {lang: counted_grams(sentences(80, seed).split(), 3) for lang, seed in (("en", 4), ("de", 5))}
+    rows = [(lang, *map(ord, g), n) for lang, grams in counts.items() for g, n in grams.items()]
+    got = probabilities(spark, spark.createDataFrame(rows, "lang string, c0 long, c1 long, c2 long, n long")).collect()
+    plain = {lang: plain_model(grams, 3) for lang, grams in counts.items()}
+    assert len(got) == len(rows)
+    following = Counter()
+    for r in got:
+        assert r.p == pytest.approx(plain[r.lang](chr(r.c0) + chr(r.c1) + chr(r.c2)), rel=1e-9)
+        following[r.lang, r.c0, r.c1] += r.p
+    assert max(following.values()) < 1
+
+
+@pytest.mark.parametrize("held", [0, 40, 10_000])
+def test_scores_do_not_depend_on_what_fits_in_memory(spark, sentences, monkeypatch, held):
+    monkeypatch.setattr(quality, "HELD_GRAMS", held)
+    monkeypatch.setattr(quality, "HELD_WORDS", held)
+    texts = [(k, sentences(60, k) + " same same", "en" if k % 3 else "de") for k in range(12)]
+    used = {lang: set(w for _, t, x in texts if x == lang for w in t.split()) for lang in ("en", "de")}
+    plain = {lang: plain_model(counted_grams(words, 4), 4) for lang, words in used.items()}
+
+    def log_p(word):
+        padded = START * 3 + word + END
+        return max(sum(math.log(plain[x](padded[i : i + 4])) for i in range(len(word) + 1)) for x in used if word in used[x])
+
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.rated.surprise for r in quality.rate_documents(spark, docs).collect()}
+    assert got == {k: pytest.approx(-sum(map(log_p, t.split())) / (len(t) + 1), rel=1e-6) for k, t, _ in texts}
 
 
 def test_windows_leave_out_neighbouring_words():
