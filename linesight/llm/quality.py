@@ -33,6 +33,7 @@ HELD_WORDS = 200_000
 REPEATED_WINDOW = 5
 BELOW = 8.0
 ABOVE = 8.0
+LEAST_SPREAD = 0.05
 SHORT_TEXT = 200
 NO_LANGUAGE = ""
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -193,11 +194,12 @@ def base_failed(rated: str) -> Column:
 def limits(rated: DataFrame) -> DataFrame:
     """``lang, low, high, spread``: the quartiles of each language's surprise, and the distance between them.
 
-    They are taken over the documents that pass the base rules.
+    They are taken over the different texts that pass the base rules, so copies count
+    once.  ``LEAST_SPREAD`` keeps near copies from closing the band.
     """
-    texts = rated.where(~base_failed("rated")).select("lang", "text_key", "rated.surprise")
+    texts = rated.where(~base_failed("rated")).select("lang", "text_key", "rated.surprise").distinct()
     found = texts.groupBy("lang").agg(F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias("q"))
-    return found.selectExpr("lang", "q[0] AS low", "q[1] AS high", "q[1] - q[0] AS spread")
+    return found.selectExpr("lang", "q[0] AS low", "q[1] AS high", f"greatest(q[1] - q[0], {LEAST_SPREAD}D) AS spread")
 
 
 def within_limits() -> Column:

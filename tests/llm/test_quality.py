@@ -113,3 +113,12 @@ def test_labelled_good_documents_stay(spark):
     rows = [r for r in got.collect() if not r.base_failed]
     good = [r.kept for r in rows if r.quality == 1 and r.toxic == 0]
     assert sum(good) > 0.99 * len(good)
+
+
+def test_many_copies_leave_other_documents_in(spark, sentences):
+    rows = [(k, sentences(60, k), "en") for k in range(40)] + [(k, sentences(60, 3), "en") for k in range(100, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert quality.good_documents(spark, docs).count() == len(rows)
+    rows = rows[:40] + [(k, sentences(60, 3) + f" stone{k % 50}", "en") for k in range(100, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert quality.good_documents(spark, docs).count() == len(rows)
