@@ -31,8 +31,8 @@ LONGEST_GRAM = 4
 HELD_GRAMS = 2_000_000
 HELD_WORDS = 200_000
 REPEATED_WINDOW = 5
-BELOW = 8.0
-ABOVE = 8.0
+BELOW = 2.0
+ABOVE = 2.0
 LEAST_SPREAD = 0.05
 SHORT_TEXT = 200
 NO_LANGUAGE = ""

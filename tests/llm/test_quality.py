@@ -122,3 +122,10 @@ def test_many_copies_leave_other_documents_in(spark, sentences):
     rows = rows[:40] + [(k, sentences(60, 3) + f" stone{k % 50}", "en") for k in range(100, 400)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert quality.good_documents(spark, docs).count() == len(rows)
+
+
+def test_labelled_bad_documents_go(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    got = quality.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id")
+    bad = [r.kept for r in got.collect() if not r.base_failed and r.quality == 0]
+    assert sum(bad) < 0.2 * len(bad)
