@@ -14,9 +14,9 @@ from linesight.sources.tables import read_table
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents in no known language: null texts and those without a letter."""
-    found = language.identify(docs, language.train(docs), into="_language")
-    return found.where(found["_language.lang"] != language.UNKNOWN).select(docs.columns)
+    """Drop null texts and those without a letter, nothing else."""
+    found = language.identify(docs, language.train(docs), into="_language").where("_language.letters")
+    return found.select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

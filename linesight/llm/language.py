@@ -66,21 +66,25 @@ class LanguageModel:
     weights: np.ndarray
 
     def predict(self, text: Column) -> Column:
-        """``lang`` and ``score`` (0 to 1) of a text column; ``und`` and 0 without a letter or a learned language."""
+        """``lang``, ``score`` (0 to 1) and ``letters`` (whether there is any) of a text column.
 
-        @F.pandas_udf("lang string, score double")
+        Without a letter or a learned language they are ``und`` and 0.
+        """
+
+        @F.pandas_udf("lang string, score double, letters boolean")
         def predicted(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
             for texts in batches:
                 parts = [self._score(texts.iloc[i : i + SCORED_AT_ONCE]) for i in range(0, len(texts), SCORED_AT_ONCE)]
-                yield pd.concat(parts) if parts else pd.DataFrame({"lang": [], "score": []})
+                yield pd.concat(parts) if parts else pd.DataFrame({"lang": [], "score": [], "letters": []})
 
         return predicted(text)
 
     def _score(self, texts: pd.Series) -> pd.DataFrame:
-        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0}, index=range(len(texts)))
+        out = pd.DataFrame({"lang": UNKNOWN, "score": 0.0, "letters": False}, index=range(len(texts)))
         found = [(i, p) for i, t in enumerate(texts) if (p := presence(t)) is not None]
+        rows = [i for i, _ in found]
+        out.loc[rows, "letters"] = True
         if found and self.languages:
-            rows = [i for i, _ in found]
             scores = _normalised(np.array([p for _, p in found], np.float32)) @ self.weights
             best = scores.argmax(axis=1)
             out.loc[rows, "lang"] = [self.languages[b] for b in best]
@@ -142,7 +146,7 @@ def held_out(doc_id: Column) -> Column:
 def identify(
     docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "predicted_language"
 ) -> DataFrame:
-    """``docs`` with a struct column ``into`` of ``lang`` and ``score``; every other column is kept."""
+    """``docs`` with a struct column ``into`` of ``lang``, ``score`` and ``letters``; every other column is kept."""
     return docs.withColumn(into, model.predict(F.col(text).cast("string")))
 
 

@@ -17,6 +17,13 @@ def test_stages_handle_odd_rows(spark, sentences):
         assert {r.doc_id for r in table.collect()} == left
 
 
+def test_unlabelled_documents_stay(spark):
+    rows = [(1, "the cat and the dog", None), (2, "...", None), (3, None, None), (4, "der Hund und die Katze", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.identified_language(spark, docs, "unused").collect()
+    assert {(r.doc_id, r.lang) for r in got} == {(1, None), (4, None)}
+
+
 def test_whole_run_keeps_one_of_each_group(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     got = corpus_pipeline.run(spark, folder)
