@@ -7,6 +7,7 @@ copies, packing.  Stages are stored one by one, so a lost executor costs only it
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linesight.llm import bpe, exact_dedup, language, packing, quality, simhash
 from linesight.session import cut_lineage
@@ -14,9 +15,13 @@ from linesight.sources.tables import read_table
 
 
 def identified_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop null texts and those without a letter, nothing else."""
+    """Drop null texts and those without a letter, nothing else; a missing ``lang`` becomes the predicted one.
+
+    Without any labelled text no language can be learned, and ``lang`` stays null.
+    """
     found = language.identify(docs, language.train(docs), into="_language").where("_language.letters")
-    return found.select(docs.columns)
+    predicted = F.nullif(F.col("_language.lang"), F.lit(language.UNKNOWN))
+    return found.withColumn("lang", F.coalesce(F.col("lang").cast("string"), predicted)).select(docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -22,6 +22,9 @@ def test_unlabelled_documents_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = corpus_pipeline.identified_language(spark, docs, "unused").collect()
     assert {(r.doc_id, r.lang) for r in got} == {(1, None), (4, None)}
+    labelled = spark.createDataFrame([(5, "the dog and the cat", "en"), (6, "die Katze und der Hund", "de")], docs.schema)
+    got = corpus_pipeline.identified_language(spark, docs.union(labelled), "unused").collect()
+    assert {(r.doc_id, r.lang) for r in got} == {(1, "en"), (4, "de"), (5, "en"), (6, "de")}
 
 
 def test_whole_run_keeps_one_of_each_group(spark):
