@@ -65,8 +65,13 @@ def split_features(table: DataFrame, recipe: tr.Recipe) -> tuple[DataFrame, Data
 
 
 def fit_parts(train: DataFrame, features: list[str], learner, weight: Column, rows: int) -> PipelineModel:
-    """Fit on one example per part; ``rows`` is about their number."""
-    data = tr.training_rows(tr.assembled(train, features), tr.fit_partitions(rows, len(features))).persist()
+    """Fit on one example per part; ``rows`` is about their number.
+
+    The rows are stored first: every job of a fit carries the plan behind them, and the wide
+    tables' plans take longer to send than a small tree takes to grow.
+    """
+    vectors = cut_lineage(train.sparkSession, tr.assembled(train, features), "training_rows")
+    data = tr.training_rows(vectors, tr.fit_partitions(rows, len(features))).persist()
     model = tr.fit(data, features, learner, weight)
     data.unpersist()
     return model

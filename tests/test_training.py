@@ -88,7 +88,7 @@ def test_early_stopping_scores_each_round_once(spark, folder):
 
 
 def test_grid_ranks_follow_the_mean(spark, folder, monkeypatch):
-    grid = {"n_estimators": [1, 2], "max_depth": [2], "learning_rate": [0.1], "min_child_weight": [1, 60]}
+    grid = {"n_estimators": [1, 2], "max_depth": [2], "learning_rate": [0.1], "min_child_weight": [1, 20]}
     monkeypatch.setattr(experiments, "GRID", grid)
     rows = experiments.tune_gbt_grid(spark, folder).collect()
     assert len(rows) == 4
