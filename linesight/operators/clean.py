@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from linesight.functions.columns import (
     missing_sql,
     q,
 )
+from linesight.functions.ranges import PARTS, in_ranges
 from linesight.operators.profile import column_missing
 from linesight.schema import ID_COL, LABEL_COL, sensor_columns
+from linesight.session import cut_lineage
 
 
 def sensor_missing_rates(df: DataFrame, sensors: Sequence[str] | None = None) -> dict[str, float]:
@@ -129,75 +132,52 @@ def sensor_medians(df: DataFrame, sensors: Sequence[str], exact: bool = True, ac
     """
     vals = present_values(df, sensors)
     if exact:
-        # the selection reads the values twice (sketch, then ranks): store them once
-        from linesight.session import cut_lineage
-
-        return exact_medians(cut_lineage(df.sparkSession, vals, "sensor_values"), accuracy)
+        return exact_medians(vals)
     return vals.groupBy("feature").agg(
         F.percentile_approx("value", 0.5, accuracy).alias("median"), F.count("*").alias("n_present")
     )
 
 
-def exact_medians(vals: DataFrame, accuracy: int = 10000) -> DataFrame:
+def exact_medians(vals: DataFrame, parts: int = PARTS) -> DataFrame:
     """Exact interpolated median of ``value`` per ``feature`` (as Spark's ``median``)."""
-    out = exact_percentiles(vals, ["feature"], "value", [0.5], ["median"], accuracy)
+    out = exact_percentiles(vals, ["feature"], "value", [0.5], ["median"], parts)
     return out.select("feature", "median", F.col("n").alias("n_present"))
 
 
 def exact_percentiles(
-    vals: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    ps: Sequence[float],
-    names: Sequence[str],
-    accuracy: int = 10000,
+    vals: DataFrame, keys: Sequence[str], value: str, ps: Sequence[float], names: Sequence[str], parts: int = PARTS
 ) -> DataFrame:
     """Exact percentiles of ``value`` per group, without holding a whole group in one task.
 
-    Interpolates linearly at position p (n - 1) between the neighbouring
-    order statistics, as Spark's ``percentile`` does.  ``percentile_approx``
-    ranks are within n/accuracy of the target, so its values at p -/+
-    3/accuracy bracket the two order statistics needed once n > 2 accuracy;
-    only values inside a bracket (about 6n/accuracy per group) are ranked
-    exactly, the values below it are only counted.  Smaller groups (at most
-    2 accuracy values) are ranked whole.  The groups themselves must be few (features,
-    or features by bucket): their brackets are broadcast.  Returns ``keys``,
-    ``n`` (non-null values) and one column per name.
+    Interpolates linearly at position p (n - 1) between the neighbouring order
+    statistics, as Spark's ``percentile`` does.  Equal values become one row with a count
+    before anything is sorted, so a value that fills most of a group costs no more than
+    any other.  Each group's distinct values are cut into ``parts`` ranges; the ranges'
+    counts tell which of them hold the wanted positions, and only those are ordered.
+    The groups themselves must be few (features, or features by bucket).  Returns
+    ``keys``, ``n`` (non-null values) and one column per name.
     """
     keys = list(keys)
-    margin = 3.0 / accuracy
-    lows = [max(0.0, p - margin) for p in ps]
-    highs = [min(1.0, p + margin) for p in ps]
-    stats = vals.where(F.col(value).isNotNull()).groupBy(*keys).agg(
-        F.count("*").alias("n"), F.percentile_approx(value, [*lows, *highs], accuracy).alias("_b")
-    )
-    k = len(ps)
-    # Below 2 * accuracy values the sketch's rank error leaves no room for rounding of ranks:
-    # such a group is small enough to rank whole.
-    small = 2 * accuracy
-    per_p = ", ".join(
-        f"named_struct('_i', {i}, '_pos', CAST({float(p)!r} AS DOUBLE) * (n - 1), "
-        f"'_lo', IF(n > {small}, _b[{i}], double('-Infinity')), '_hi', IF(n > {small}, _b[{k + i}], double('Infinity')))"
-        for i, p in enumerate(ps)
-    )
-    bounds = stats.selectExpr(*[f"`{c}`" for c in keys], "n", f"inline(array({per_p}))")
-    tagged = vals.where(F.col(value).isNotNull()).join(F.broadcast(bounds), keys)
-    below = tagged.groupBy(*keys, "_i").agg(F.count_if(F.col(value) < F.col("_lo")).alias("_below"))
-    inside = tagged.where((F.col(value) >= F.col("_lo")) & (F.col(value) <= F.col("_hi")))
-    ranked = inside.withColumn("_r", F.row_number().over(Window.partitionBy(*keys, "_i").orderBy(value)))
-    k_lo = F.floor("_pos") + 1 - F.col("_below")
-    k_hi = F.ceil("_pos") + 1 - F.col("_below")
-    picks = (
-        ranked.join(F.broadcast(below), [*keys, "_i"])
-        .where((F.col("_r") == k_lo) | (F.col("_r") == k_hi))
-        .groupBy(*keys, "n", "_i", "_pos")
-        .agg(
-            F.max(F.when(F.col("_r") == k_lo, F.col(value))).alias("_v_lo"),
-            F.max(F.when(F.col("_r") == k_hi, F.col(value))).alias("_v_hi"),
-        )
-        .withColumn("_v", _between("_v_lo", "_v_hi", F.col("_pos") - F.floor("_pos")))
-    )
-    return picks.groupBy(*keys, "n").agg(*[F.max(F.when(F.col("_i") == i, F.col("_v"))).alias(nm) for i, nm in enumerate(names)])
+    counts = vals.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_count"))
+    placed = in_ranges(cut_lineage(vals.sparkSession, counts, "value_counts"), keys, value, parts)
+
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = placed.groupBy(*keys, "_range").agg(F.sum("_count").alias("_size"))
+    sizes = sizes.withColumn("n", F.sum("_size").over(whole)).withColumn("_before", F.coalesce(F.sum("_size").over(earlier), F.lit(0)))
+    wanted = [(F.floor(F.lit(float(p)) * (F.col("n") - 1)), F.ceil(F.lit(float(p)) * (F.col("n") - 1))) for p in ps]
+
+    def holds(position: Column, size: str) -> Column:
+        return (position >= F.col("_before")) & (position < F.col("_before") + F.col(size))
+
+    any_wanted = reduce(Column.__or__, [holds(position, "_size") for pair in wanted for position in pair])
+    inside = placed.join(F.broadcast(sizes.where(any_wanted).drop("_size")), [*keys, "_range"])
+    smaller = Window.partitionBy(*keys, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    inside = inside.withColumn("_before", F.col("_before") + F.coalesce(F.sum("_count").over(smaller), F.lit(0)))
+    ends = [F.max(F.when(holds(at, "_count"), F.col(value))).alias(f"_{i}_{j}") for i, pair in enumerate(wanted) for j, at in enumerate(pair)]
+    found = inside.groupBy(*keys, "n").agg(*ends)
+    share = [F.lit(float(p)) * (F.col("n") - 1) - wanted[i][0] for i, p in enumerate(ps)]
+    return found.select(*keys, "n", *[_between(f"_{i}_0", f"_{i}_1", share[i]).alias(name) for i, name in enumerate(names)])
 
 
 def _between(low: str, high: str, share: Column) -> Column:

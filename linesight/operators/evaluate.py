@@ -19,12 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from linesight.functions.ranges import in_ranges
+
 # Alarm thresholds k/100 for k = 10, 15, ..., 85 (sixteen points).
 THRESHOLD_GRID = [k / 100 for k in range(10, 90, 5)]
 SAVED_THRESHOLD = 0.35
 FP_UNIT_COST = 10
 FN_UNIT_COST = 500
-PREFIX_BUCKETS = 4096
 
 
 def _cols(group_cols: Sequence[str]) -> list[str]:
@@ -227,16 +228,14 @@ def cumulative_from_top(
     ``next_pos``/``next_neg`` (counts at the next lower distinct score,
     NULL at the last) and the group totals ``P`` and ``N``.
 
-    ``bucket`` must be non-decreasing in the score; by default scores in
-    [0, 1] are cut into PREFIX_BUCKETS equal ranges (out-of-range scores are
-    clamped, which keeps the result exact and only affects balance).
+    ``bucket`` must be non-decreasing in the score; by default each group's scores are cut
+    at their own quantiles, so that rare-defect scores crowded near zero spread as well.
     """
     g = _cols(group_cols)
     if bucket is None:
-        bucket = F.least(
-            F.greatest(F.floor(F.col("score") * PREFIX_BUCKETS), F.lit(0)), F.lit(PREFIX_BUCKETS - 1)
-        ).cast("int")
-    h = hist.withColumn("_b", bucket)
+        h = in_ranges(hist, g, "score").withColumnRenamed("_range", "_b")
+    else:
+        h = hist.withColumn("_b", bucket)
     totals = h.groupBy(*g, "_b").agg(
         F.sum("pos").alias("_bp"),
         F.sum("neg").alias("_bn"),

@@ -73,8 +73,8 @@ def test_exact_medians_with_narrow_bracket(spark):
         rows += [(f, float(x)) for x in v]
         want[f] = float(np.median(v))
     vals = spark.createDataFrame(rows, "feature string, value double")
-    # a coarse sketch (accuracy 50) makes the bracket hold many values, so the exact ranking is exercised
-    got = {r["feature"]: (r["median"], r["n_present"]) for r in exact_medians(vals, accuracy=50).collect()}
+    # few ranges hold many values each, so the exact ranking is exercised
+    got = {r["feature"]: (r["median"], r["n_present"]) for r in exact_medians(vals, parts=5).collect()}
     assert set(got) == set(want)
     for f, m in want.items():
         assert abs(got[f][0] - m) < 1e-12, (f, got[f], m)
@@ -94,8 +94,22 @@ def test_exact_percentiles_match_numpy_linear(spark):
             rows += [(f, b, float(t)) for t in v]
             want[(f, b)] = [float(np.percentile(v, q, method="linear")) for q in (10, 50, 90)]
     vals = spark.createDataFrame(rows, "feature string, bucket int, shap double")
-    out = exact_percentiles(vals, ["feature", "bucket"], "shap", [0.1, 0.5, 0.9], ["p10", "p50", "p90"], accuracy=40)
+    out = exact_percentiles(vals, ["feature", "bucket"], "shap", [0.1, 0.5, 0.9], ["p10", "p50", "p90"], parts=4)
     got = {(r["feature"], r["bucket"]): [r["p10"], r["p50"], r["p90"]] for r in out.collect()}
     assert got.keys() == want.keys()
     for k, w in want.items():
         assert np.allclose(got[k], w, rtol=0, atol=1e-12), (k, got[k], w)
+
+
+def test_crowded_values_spread_over_ranges(spark):
+    from linesight.functions.ranges import in_ranges
+    from linesight.operators.clean import exact_medians
+
+    # Nearly all cells of one sensor hold the same value, and nearly all others lie close to zero.
+    common = spark.range(50_000).select(F.lit("a").alias("feature"), F.lit(7.0).alias("value"))
+    rare = spark.range(5_000).select(F.lit("a").alias("feature"), (F.col("id") / 1e7).alias("value"))
+    vals = common.unionByName(rare).unionByName(spark.range(10).select(F.lit("a").alias("feature"), (F.col("id") + 8.0).alias("value")))
+    row = exact_medians(vals).first()
+    assert (row["median"], row["n_present"]) == (7.0, 55_010)
+    sizes = [r["count"] for r in in_ranges(vals.distinct(), ["feature"], "value").groupBy("_range").count().collect()]
+    assert len(sizes) > 100 and max(sizes) < 3 * 5_011 / 128
