@@ -30,15 +30,19 @@ def good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of equal texts keep the newest document."""
-    found = exact_dedup.exact_duplicates(spark, docs, keep="largest")
-    return _only(docs, found.where("kept"))
+    """Of equal texts keep the newest document, and of fully repeated rows one."""
+    rows = _numbered(spark, docs)
+    found = exact_dedup.exact_duplicates(spark, rows.withColumn("_id", F.struct("doc_id", "_row")), doc_id="_id", keep="largest")
+    return _only(rows, found.where("kept").select("doc_id._row"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the oldest document."""
-    found = simhash.near_duplicates(spark, docs, shingle=3, radius=3)
-    return _only(docs, found.where("doc_id <=> component_id"))
+    """Of each group of near copies keep the oldest document; one without an identifier counts as the newest."""
+    rows = _numbered(spark, docs)
+    found = simhash.near_duplicates(spark, rows, doc_id="_row", shingle=3, radius=3).select(F.col("doc_id").alias("_row"), "component_id")
+    age = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    oldest = rows.select("_row", "doc_id").join(found, "_row").groupBy("component_id").agg(F.min_by("_row", age).alias("_row"))
+    return _only(rows, oldest)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,10 +50,14 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return packing.with_checksum(packing.pack(docs, bpe.rank_file()))
 
 
-def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The documents whose identifier is among ``kept``; a missing identifier equals another."""
-    ids = kept.select(kept["doc_id"].alias("_kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["_kept_id"]), "left_semi")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a stored number per row, which tells repeated rows apart."""
+    return cut_lineage(spark, docs.withColumn("_row", F.monotonically_increasing_id()), "pipeline_rows")
+
+
+def _only(rows: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose row number is among ``kept``."""
+    return rows.join(kept.select("_row"), "_row", "left_semi").drop("_row")
 
 
 STAGES = [
