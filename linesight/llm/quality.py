@@ -1,18 +1,20 @@
 """Quality rules: simple text counts, and perplexity limits from a character model per language.
 
-Spark counts the words of every document, turns the different words into character
-n-grams and sums those into one modified Kneser-Ney model per language.  Each word is
-scored by the language it fits best among those that use it, so a text in two languages
-is no odder than its parts.  A document's perplexity is its average over all its words.
+Spark turns the different words of each language into character n-grams and sums those
+into one modified Kneser-Ney model per language.  Each word is scored by the language it
+fits best among those that know all its n-grams, so a text in two languages is no odder
+than its parts.  A document's perplexity is its average over all its words.
 Each language's documents set its upper and lower limit, so text that is too odd or too
 monotonous for its language goes.
 
-N-grams and words may be more than one machine holds.  Tasks look up the most frequent
-ones in memory and Spark joins the others; results do not depend on which were which.
+Tasks look n-grams up in sorted hash arrays.  Those hold the most frequent ones, if all are
+more than a machine should hold; Spark then joins the words that need others.  Results do
+not depend on which were which.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -28,8 +30,10 @@ from linesight.session import cut_lineage
 from linesight.sources.tables import read_table
 
 LONGEST_GRAM = 4
-HELD_GRAMS = 2_000_000
+HELD_GRAMS = 4_000_000
 HELD_WORDS = 200_000
+SCORED_AT_ONCE = 50_000
+GRAM = [f"c{k}" for k in range(LONGEST_GRAM)]
 REPEATED_WINDOW = 5
 BELOW = 2.0
 ABOVE = 2.0
@@ -78,16 +82,15 @@ def measure(text: str) -> tuple[list[bytes], list[int]]:
     ]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """``lang, word, n`` over all of ``docs (lang, text)``; counts are summed in each task first."""
+def different_words(docs: DataFrame) -> DataFrame:
+    """``lang, word``: the different words of all of ``docs (lang, text)``."""
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, Counter] = defaultdict(Counter)
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, set[bytes]] = defaultdict(set)
 
         def released() -> Iterator[pa.RecordBatch]:
-            for lang, counts in held.items():
-                columns = [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary())]
-                yield pa.record_batch([*columns, pa.array(list(counts.values()), pa.int64())], ["lang", "word", "n"])
+            for lang, words in held.items():
+                yield pa.record_batch([pa.array([lang] * len(words), pa.string()), pa.array(list(words), pa.binary())], ["lang", "word"])
             held.clear()
 
         for batch in batches:
@@ -98,27 +101,24 @@ def count_words(docs: DataFrame) -> DataFrame:
                     yield from released()
         yield from released()
 
-    found = docs.select("lang", F.col("text").cast("binary")).mapInArrow(counted, "lang string, word binary, n long")
-    return found.groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    return docs.select("lang", F.col("text").cast("binary")).mapInArrow(found, "lang string, word binary").distinct()
 
 
-def count_grams(words: DataFrame, order: int) -> DataFrame:
+def count_grams(words: DataFrame) -> DataFrame:
     """``lang, c0, c1, ..., n``: the character n-grams of all words, one code point a column.
 
     Each different word counts once, so neither copies nor frequent words shape the model.
     """
-    names = [f"c{k}" for k in range(order)]
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for lang, rows in batch.groupby("lang"):
-                grams, _ = windows([w.decode() for w in rows["word"]], order)
-                out = pd.DataFrame(grams.astype(np.int64), columns=names)
-                yield out.groupby(names, as_index=False).size().rename(columns={"size": "n"}).assign(lang=lang)
+                grams, _ = windows([w.decode() for w in rows["word"]], LONGEST_GRAM)
+                out = pd.DataFrame(grams.astype(np.int64), columns=GRAM)
+                yield out.groupby(GRAM, as_index=False).size().rename(columns={"size": "n"}).assign(lang=lang)
 
-    columns = ", ".join(f"{c} long" for c in names)
-    found = words.mapInPandas(counted, f"lang string, {columns}, n long")
-    return found.groupBy("lang", *names).agg(F.sum("n").alias("n"))
+    found = words.mapInPandas(counted, f"lang string, {', '.join(f'{c} long' for c in GRAM)}, n long")
+    return found.groupBy("lang", *GRAM).agg(F.sum("n").alias("n"))
 
 
 def frequent_from(table: DataFrame, most: int) -> int:
@@ -132,48 +132,69 @@ def frequent_from(table: DataFrame, most: int) -> int:
     return 0
 
 
-def score_words(spark: SparkSession, words: DataFrame) -> DataFrame:
-    """``word, n, log_p`` of ``words (lang, word, n)``: the best log probability among the languages that use the word."""
-    words = cut_lineage(spark, words.withColumn("id", F.monotonically_increasing_id()), "words")
-    grams = cut_lineage(spark, count_grams(words, LONGEST_GRAM), "grams")
-    names = [f"c{k}" for k in range(LONGEST_GRAM)]
-    rated = probabilities(spark, grams).join(grams, ["lang", *names])
-    rated = cut_lineage(spark, rated.select("lang", *names, "n", F.log("p").alias("log_p")), "grams")
+def hash_arrays(rated: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Sorted hashes and log probabilities of the n-grams of each language in turn; tasks hash and pack them."""
 
-    least = frequent_from(rated, HELD_GRAMS)
-    known: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-    for lang, rows in rated.where(F.col("n") >= least).drop("n").toPandas().groupby("lang"):
-        keys = hashes(rows[names].to_numpy())
+    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for lang, rows in batch.groupby("lang"):
+                values = rows["log_p"].to_numpy(np.float32)
+                yield pd.DataFrame({"lang": [lang], "keys": [hashes(rows[GRAM].to_numpy()).tobytes()], "log_p": [values.tobytes()]})
+
+    parts = defaultdict(list)
+    for row in rated.select("lang", *GRAM, "log_p").mapInPandas(packed, "lang string, keys binary, log_p binary").collect():
+        parts[row.lang].append((np.frombuffer(row["keys"], np.uint64), np.frombuffer(row.log_p, np.float32)))
+    arrays = []
+    for lang in sorted(parts):
+        keys, values = map(np.concatenate, zip(*parts.pop(lang)))
         order = np.argsort(keys)
-        known[lang] = keys[order], rows["log_p"].to_numpy()[order]
+        arrays.append((keys[order], values[order]))
+    return arrays
+
+
+class WordScores(dict):
+    """Log probabilities of words; NaN if some language may know n-grams that the arrays leave out."""
+
+    def __init__(self, arrays: list[tuple[np.ndarray, np.ndarray]], complete: bool):
+        self.arrays, self.complete = arrays, complete
+
+    def learn(self, words: set[bytes]) -> None:
+        """Score ``words``; a bounded number of others is remembered."""
+        if len(self) > HELD_WORDS:
+            self.clear()
+        new = [w for w in words if w not in self]
+        if not new:
+            return
+        grams, owner = windows([w.decode() for w in new], LONGEST_GRAM)
+        wanted, place = np.unique(hashes(grams), return_inverse=True)
+        best, known_to_all = np.full(len(new), -np.inf), np.full(len(new), bool(self.arrays))
+        for keys, values in self.arrays:
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            sums = np.bincount(owner, np.where(keys[at] == wanted, values[at], -np.inf)[place], len(new))
+            best, known_to_all = np.maximum(best, sums), known_to_all & (sums > -np.inf)
+        self.update(zip(new, np.where(known_to_all | self.complete, best, np.nan).tolist()))
+
 
-    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A row with the sum over known n-grams for each word, and a row for each other n-gram."""
+def joined_scores(words: DataFrame, rated: DataFrame) -> DataFrame:
+    """``word, log_p`` as ``WordScores`` has them, for any number of n-grams."""
+
+    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for lang, rows in batch.groupby("lang"):
-                found, owner = windows([w.decode() for w in rows["word"]], LONGEST_GRAM)
-                keys, values = known.get(lang, (np.zeros(1, np.uint64), np.zeros(1)))
-                wanted = hashes(found)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                hit = keys[at] == wanted if lang in known else np.zeros(len(at), bool)
-                yield rows.assign(log_p=np.bincount(owner[hit], values[at[hit]], len(rows)), **dict.fromkeys(names))
-                if not hit.all():
-                    other = pd.DataFrame(found[~hit].astype(np.int64), columns=names)
-                    yield other.assign(id=rows["id"].to_numpy()[owner[~hit]], lang=lang, word=None, n=None, log_p=None)
-
-    columns = ", ".join(f"{c} long" for c in names)
-    scored = words.mapInPandas(summed, f"id long, lang string, word binary, n long, log_p double, {columns}")
-    if least:
-        scored = cut_lineage(spark, scored, "words")
-        other = scored.where("word IS NULL").drop("log_p").join(rated.drop("n"), ["lang", *names])
-        scored = _with_rest(scored.where("word IS NOT NULL"), other.groupBy("id").agg(F.sum("log_p").alias("rest")))
-    best = scored.groupBy("word").agg(F.sum("n").alias("n"), F.max("log_p").alias("log_p"))
-    return cut_lineage(spark, best, "words")
+            grams, owner = windows([w.decode() for w in batch["word"]], LONGEST_GRAM)
+            out = pd.DataFrame(grams.astype(np.int64), columns=GRAM)
+            yield out.assign(word=batch["word"].to_numpy()[owner], grams=np.bincount(owner)[owner])
 
+    every = words.mapInPandas(spread, f"{', '.join(f'{c} long' for c in GRAM)}, word binary, grams long")
+    found = every.join(rated.drop("n"), GRAM).groupBy("word", "lang")
+    found = found.agg(F.sum("log_p").alias("log_p"), F.count("*").alias("known"), F.first("grams").alias("grams"))
+    return found.where("known = grams").groupBy("word").agg(F.max("log_p").alias("log_p"))
 
-def _with_rest(scored: DataFrame, rest: DataFrame) -> DataFrame:
-    """Add ``rest (id, rest)`` to the ``log_p`` of ``scored``."""
-    return scored.join(rest, "id", "left").withColumn("log_p", F.col("log_p") + F.coalesce("rest", F.lit(0.0))).drop("rest")
+
+def character_model(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The stored ``lang, c0, c1, ..., n, log_p`` of every n-gram in ``docs (lang, text)``."""
+    grams = cut_lineage(spark, count_grams(different_words(docs)), "grams")
+    rated = probabilities(spark, grams).join(grams, ["lang", *GRAM])
+    return cut_lineage(spark, rated.select("lang", *GRAM, "n", F.log("p").cast("float").alias("log_p")), "grams")
 
 
 def language_of(lang: str) -> Column:
@@ -195,9 +216,9 @@ def limits(rated: DataFrame) -> DataFrame:
     """``lang, low, high, spread``: the quartiles of each language's surprise, and the distance between them.
 
     They are taken over the different texts that pass the base rules, so copies count
-    once.  ``LEAST_SPREAD`` keeps near copies from closing the band.
+    once (their sums may differ in the last digit).  ``LEAST_SPREAD`` keeps near copies from closing the band.
     """
-    texts = rated.where(~base_failed("rated")).select("lang", "text_key", "rated.surprise").distinct()
+    texts = rated.where(~base_failed("rated")).groupBy("lang", "text_key").agg(F.min("rated.surprise").alias("surprise"))
     found = texts.groupBy("lang").agg(F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.75)), 10_000).alias("q"))
     return found.selectExpr("lang", "q[0] AS low", "q[1] AS high", f"greatest(q[1] - q[0], {LEAST_SPREAD}D) AS spread")
 
@@ -218,20 +239,37 @@ def rate_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     ``rated`` holds the ``MEASURES`` and ``surprise``, the mean negative log probability a character.
     """
     slim = docs.select("doc_id", language_of("lang").alias("lang"), F.col("text").cast("string").alias("text"))
-    words = score_words(spark, count_words(slim))
-    least = frequent_from(words, HELD_WORDS)
-    frequent = words.where(F.col("n") >= least).select("word", "log_p").toPandas()
-    known: dict[bytes, float] = dict(zip(map(bytes, frequent["word"]), frequent["log_p"].tolist()))
+    model = character_model(spark, slim)
+    least = frequent_from(model, HELD_GRAMS)
+    known = model.where(F.col("n") >= least) if least else model
+    # A language with no n-gram in memory would go unnoticed, so then Spark joins every word.
+    arrays = hash_arrays(known)
+    if least and len(arrays) < model.select("lang").distinct().count():
+        arrays = []
+    held = spark.sparkContext.broadcast(arrays)
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scores = WordScores(held.value, complete=not least)
         for batch in batches:
-            rows, sums, others = [], [], []
+            rows, sums, others, waiting, size = [], [], [], [], 0
+
+            def settle() -> None:
+                scores.learn(set().union(*waiting))
+                for words in waiting:
+                    other = Counter(w for w in words if math.isnan(scores[w])) if least else {}
+                    sums.append(sum(scores[w] for w in words if w not in other) if other else sum(map(scores.__getitem__, words)))
+                    others.append(list(other.items()))
+                waiting.clear()
+
             for text in batch.column("text"):
-                found, counts = measure(text.as_py() or "")
-                other = Counter(w for w in found if w not in known) if least else {}
+                words, counts = measure(text.as_py() or "")
                 rows.append(counts)
-                sums.append(sum(known[w] for w in found if w in known) if other else sum(map(known.__getitem__, found)))
-                others.append(list(other.items()))
+                waiting.append(words)
+                size += len(words)
+                if size > SCORED_AT_ONCE:
+                    settle()
+                    size = 0
+            settle()
             columns = [pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * len(MEASURES))]
             other = pa.array([[{"word": w, "times": n} for w, n in o] for o in others], OTHER_WORDS)
             kept = batch.drop_columns(["text"])
@@ -246,10 +284,12 @@ def rate_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
     keyed = keyed.select("doc_id", "lang", "text_key", "id", "text")
     rated = keyed.mapInArrow(measured, f"{schema}, log_p double, others array<struct<word: binary, times: long>>")
     rated = cut_lineage(spark, rated, "rated")
+    held.destroy()
     if least:
-        other = rated.select("id", F.inline("others")).join(words, "word")
-        other = other.groupBy("id").agg(F.sum(F.col("times") * F.col("log_p")).alias("rest"))
-        rated = _with_rest(rated.drop("others"), other)
+        other = rated.select("id", F.inline("others"))
+        other = other.join(joined_scores(other.select("word").distinct(), model), "word")
+        rest = other.groupBy("id").agg(F.sum(F.col("times") * F.col("log_p")).alias("rest"))
+        rated = rated.join(rest, "id", "left").withColumn("log_p", F.col("log_p") + F.coalesce("rest", F.lit(0.0)))
     surprise = F.expr("CASE WHEN n_words > 0 THEN -log_p / (word_chars + n_words) ELSE 0D END").alias("surprise")
     rated = cut_lineage(spark, rated.select("doc_id", "lang", "text_key", F.struct(*MEASURES, surprise).alias("rated")), "rated")
     return rated.join(F.broadcast(limits(rated)), "lang", "left").select(

@@ -33,3 +33,12 @@ def test_whole_run_keeps_one_of_each_group(spark):
     kept = {r.doc_id for r in got.select("doc_id").distinct().collect()}
     texts = [r.text.lower() for r in read_table(spark, folder, "documents").collect() if r.doc_id in kept]
     assert len(set(texts)) == len(texts) > 500
+
+
+def test_repeated_rows_leave_one(spark, sentences):
+    rows = [(k % 20, sentences(60, k % 20)) for k in range(60)] + [(None, sentences(60, 50))] * 3 + [(None, sentences(60, 3))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+        got = stage(spark, docs, "unused").collect()
+        assert sorted(r.text for r in got) == sorted({t for _, t in rows})
+        assert {r.doc_id for r in got} == {*range(20), None}

@@ -72,17 +72,18 @@ def test_model_matches_plain_recursion(spark, sentences):
     assert max(following.values()) < 1
 
 
-@pytest.mark.parametrize("held", [0, 40, 10_000])
+@pytest.mark.parametrize("held", [0, 40, 300, 10_000])
 def test_scores_do_not_depend_on_what_fits_in_memory(spark, sentences, monkeypatch, held):
     monkeypatch.setattr(quality, "HELD_GRAMS", held)
     monkeypatch.setattr(quality, "HELD_WORDS", held)
     texts = [(k, sentences(60, k) + " same same", "en" if k % 3 else "de") for k in range(12)]
     used = {lang: set(w for _, t, x in texts if x == lang for w in t.split()) for lang in ("en", "de")}
-    plain = {lang: plain_model(counted_grams(words, 4), 4) for lang, words in used.items()}
+    counted = {lang: counted_grams(words, 4) for lang, words in used.items()}
+    plain = {lang: plain_model(grams, 4) for lang, grams in counted.items()}
 
     def log_p(word):
-        padded = START * 3 + word + END
-        return max(sum(math.log(plain[x](padded[i : i + 4])) for i in range(len(word) + 1)) for x in used if word in used[x])
+        grams = list(counted_grams([word], 4).elements())
+        return max(sum(math.log(plain[x](g)) for g in grams) for x in used if all(g in counted[x] for g in grams))
 
     docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
     got = {r.doc_id: r.rated.surprise for r in quality.rate_documents(spark, docs).collect()}
