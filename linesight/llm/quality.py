@@ -31,8 +31,8 @@ from linesight.sources.tables import read_table
 
 LONGEST_GRAM = 4
 HELD_GRAMS = 4_000_000
-HELD_WORDS = 200_000
-SCORED_AT_ONCE = 50_000
+HELD_WORDS = 100_000
+SCORED_AT_ONCE = 20_000
 GRAM = [f"c{k}" for k in range(LONGEST_GRAM)]
 REPEATED_WINDOW = 5
 BELOW = 2.0
