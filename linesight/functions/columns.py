@@ -14,7 +14,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 CHUNK = 250
 
@@ -41,6 +42,11 @@ def lit(value) -> str:
     return str(value)
 
 
+def utc_day(time: str) -> Column:
+    """The date of a timestamp column in UTC, whatever the session's time zone is."""
+    return F.expr(f"date_from_unix_date(int(floor(unix_micros({q(time)}) / 86400000000D)))")
+
+
 def missing_sql(name: str, floating: bool = True) -> str:
     """SQL test for a missing cell: NULL, or NaN in a floating column."""
     c = q(name)

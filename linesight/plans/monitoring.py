@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linesight.functions.columns import double_array_sql
+from linesight.functions.columns import double_array_sql, utc_day
 from linesight.operators import evaluate as ev
 from linesight.operators.sampling import ranked
 from linesight.schema import ID_COL, LABEL_COL, sensor_catalog
@@ -87,7 +87,7 @@ def weekly_model_report(spark: SparkSession, folder: str) -> DataFrame:
     scores = ev.scored_rows(read_table(spark, folder, SCORES))
     times = read_table(spark, folder, TIMES).select(ID_COL, "measured_at").dropDuplicates([ID_COL])
     # Null never equals null in a join, so parts without a week carry an empty name until the end.
-    week = F.coalesce(F.date_trunc("week", "measured_at").cast("date").cast("string"), F.lit(""))
+    week = F.coalesce(F.trunc(utc_day("measured_at"), "week").cast("string"), F.lit(""))
     keys = ["model_version", "week"]
     made = scores.join(times, ID_COL, "left").select(*keys[:1], week.alias("week"), LABEL_COL, "score")
     counts = ev.with_binary_metrics(ev.confusion_at(made, [ev.SAVED_THRESHOLD], keys))
@@ -139,7 +139,7 @@ def score_lateness(spark: SparkSession, folder: str) -> DataFrame:
     marked = parts.withColumn("within", so_far).join(hours, "hour")
     lag = (F.unix_micros(F.greatest("within", "before")) - F.unix_micros("measured_at")) / 1e6
     windows = F.explode(F.array(*map(F.lit, WATERMARK_HOURS))).alias("window_hours")
-    each = marked.select(F.to_date("loaded_at").alias("day"), lag.alias("lag"), windows)
+    each = marked.select(utc_day("loaded_at").alias("day"), lag.alias("lag"), windows)
     excess = F.expr("CASE WHEN lag > window_hours * 3600 THEN lag - window_hours * 3600 END")
     return each.groupBy("day", "window_hours").agg(
         F.count("*").alias("n_parts"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -37,6 +38,8 @@ def duckdb_frame(folder: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, dt.datetime) and v.time() == dt.time():
+        return v.date()
     if isinstance(v, float):
         if math.isnan(v):
             return None
