@@ -1,11 +1,10 @@
 """Synthetic minority oversampling (SMOTE) with exact nearest neighbours.
 
 Neighbours are exact: each defective part's k nearest other defective
-parts by Euclidean distance, ties to the smaller id.  Distances are
-computed inside tasks against candidate blocks of a checked byte size,
-broadcast one block at a time, so no block exceeds the budget and no
-pair is ever materialised as a row; each task keeps only its running top
-k.  The per-block top-k lists are merged per part at the end.
+parts by Euclidean distance, ties to the smaller id.  Parts are dealt into
+groups that a task can hold.  Every part is sent once to each group, and
+the group's task keeps a running top k while they pass, so no vector
+reaches the driver and no pair is ever materialised as a row.
 
 Synthetic rows are drawn with ``spark.range``: each draw's base part,
 neighbour rank and gap come from md5 of (seed, draw number), so the draws
@@ -15,14 +14,18 @@ are fixed by the seed and spread over the cluster.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linesight.operators.sampling import ranked
 
-BLOCK_BYTES = 64 << 20
+GROUP_BYTES = 64 << 20
+LEAST_GROUP = 64
+MET_AT_ONCE = 1_024
 
 
 def uniform(seed: int, salt: str, n: Column) -> Column:
@@ -31,56 +34,70 @@ def uniform(seed: int, salt: str, n: Column) -> Column:
     return F.conv(F.substring(h, 1, 13), 16, 10).cast("double") / float(1 << 52)
 
 
-def exact_knn(points: DataFrame, key: str, vec: str, k: int = 5, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def exact_knn(points: DataFrame, key: str, vec: str, k: int = 5, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``(base_id, rank, neighbour_id, dist)``: each point's k nearest other points."""
     spark = points.sparkSession
-    n = points.count()
-    if n == 0:
-        return spark.createDataFrame([], "base_id long, rank int, neighbour_id long, dist double")
-    dim = len(points.select(vec).first()[0])
-    per_block = max(1, block_bytes // (8 * max(dim, 1)))
-    blocks = max(1, math.ceil(n / per_block))
-    parts = []
-    for b in range(blocks):
-        block = points.where(F.pmod(F.xxhash64(F.col(key)), F.lit(blocks)) == b).select(key, vec).collect()
-        if not block:
-            continue
-        ids = np.array([r[0] for r in block], dtype=np.int64)
-        mat = np.array([r[1] for r in block], dtype=float)
-        parts.append(_block_topk(points, key, vec, ids, mat, k))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    w = Window.partitionBy("base_id").orderBy("dist", "neighbour_id")
-    return out.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-
-
-def _block_topk(points: DataFrame, key: str, vec: str, ids: np.ndarray, mat: np.ndarray, k: int) -> DataFrame:
-    import pandas as pd
-
-    bc = points.sparkSession.sparkContext.broadcast((ids, mat))
-
-    def run(batches):
-        cid, cm = bc.value
-        cn = (cm * cm).sum(axis=1)
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            q = np.stack(pdf[vec].to_numpy()).astype(float)
-            qid = pdf[key].to_numpy().astype(np.int64)
-            d2 = (q * q).sum(axis=1)[:, None] + cn[None, :] - 2.0 * q @ cm.T
-            d2 = np.maximum(d2, 0.0)
-            d2[qid[:, None] == cid[None, :]] = np.inf
-            kk = min(k, len(cid))
-            rows = []
-            for i in range(len(qid)):
-                order = np.lexsort((cid, d2[i]))[:kk]
-                for j in order:
-                    if np.isfinite(d2[i, j]):
-                        rows.append((int(qid[i]), int(cid[j]), float(np.sqrt(d2[i, j]))))
-            yield pd.DataFrame(rows, columns=["base_id", "neighbour_id", "dist"])
-
-    return points.select(key, vec).mapInPandas(run, "base_id long, neighbour_id long, dist double")
+    size = points.agg(F.count("*").alias("n"), F.max(F.size(vec)).alias("width")).first()
+    fitting = max(1, group_bytes // (8 * max(size["width"] or 0, 1)))
+    # At least as many groups as cores, unless they would hold very few parts each.
+    parallel = min(spark.sparkContext.defaultParallelism, math.ceil(size["n"] / LEAST_GROUP))
+    groups = max(1, parallel, math.ceil(size["n"] / fitting))
+
+    slim = points.select(F.col(key).cast("long").alias("point"), F.col(vec).cast("array<double>").alias("x"))
+    bases = slim.withColumn("group", F.pmod(F.xxhash64("point"), F.lit(groups)).cast("int")).withColumn("passing", F.lit(False))
+    passing = slim.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))).withColumn("passing", F.lit(True))
+    met = bases.unionByName(passing).repartitionById(groups, F.col("group")).sortWithinPartitions("group", "passing")
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, held = None, None
+        for batch in batches:
+            numbers, is_passing = batch.column("group").to_numpy(), batch.column("passing").to_numpy(zero_copy_only=False)
+            ids = batch.column("point").to_numpy()
+            x = batch.column("x").flatten().to_numpy(zero_copy_only=False).reshape(len(ids), -1)
+            for number in np.unique(numbers):
+                if number != group:
+                    if held is not None:
+                        yield held.result()
+                    group, held = number, Nearest(k, x.shape[1])
+                here = numbers == number
+                held.hold(ids[here & ~is_passing], x[here & ~is_passing])
+                held.meet(ids[here & is_passing], x[here & is_passing])
+        if held is not None:
+            yield held.result()
+
+    return met.mapInArrow(nearest, "base_id long, rank int, neighbour_id long, dist double")
+
+
+class Nearest:
+    """The k nearest parts so far of each part that a task holds."""
+
+    def __init__(self, k: int, width: int):
+        self.k, self.own, self.x = k, np.empty(0, np.int64), np.empty((0, width))
+        self.ids, self.squares = np.empty((0, k), np.int64), np.empty((0, k))
+
+    def hold(self, ids: np.ndarray, x: np.ndarray) -> None:
+        self.own, self.x = np.concatenate([self.own, ids]), np.concatenate([self.x, x])
+        self.ids = np.concatenate([self.ids, np.zeros((len(ids), self.k), np.int64)])
+        self.squares = np.concatenate([self.squares, np.full((len(ids), self.k), np.inf)])
+
+    def meet(self, ids: np.ndarray, x: np.ndarray) -> None:
+        for start in range(0, len(ids), MET_AT_ONCE):
+            other, their = ids[start : start + MET_AT_ONCE], x[start : start + MET_AT_ONCE]
+            for first in range(0, len(self.own), MET_AT_ONCE):
+                rows = slice(first, first + MET_AT_ONCE)
+                mine = self.x[rows]
+                squares = (mine**2).sum(axis=1)[:, None] + (their**2).sum(axis=1) - 2 * mine @ their.T
+                squares = np.where(self.own[rows, None] == other, np.inf, np.maximum(squares, 0))
+                squares = np.concatenate([self.squares[rows], squares], axis=1)
+                both = np.concatenate([self.ids[rows], np.broadcast_to(other, (len(mine), len(other)))], axis=1)
+                order = np.lexsort((both, squares), axis=1)[:, : self.k]
+                self.squares[rows] = np.take_along_axis(squares, order, axis=1)
+                self.ids[rows] = np.take_along_axis(both, order, axis=1)
+
+    def result(self) -> pa.RecordBatch:
+        row, place = np.nonzero(np.isfinite(self.squares))
+        columns = [self.own[row], (place + 1).astype(np.int32), self.ids[row, place], np.sqrt(self.squares[row, place])]
+        return pa.record_batch([pa.array(c) for c in columns], ["base_id", "rank", "neighbour_id", "dist"])
 
 
 def smote_draws(minority: DataFrame, knn: DataFrame, count: int, seed: int = 42, k: int = 5, key: str = "id") -> DataFrame:

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from linesight.operators.train import Recipe
 from linesight.session import path_exists
@@ -62,3 +63,20 @@ def load_bundle(spark: SparkSession, path: str) -> Bundle:
         if rows:
             manifest = json.loads(rows[0][0])
     return Bundle(model, manifest, path)
+
+
+def promote(spark: SparkSession, registry: str, bundle: Bundle) -> None:
+    """Make a saved bundle the production bundle of ``registry``.
+
+    Promotions are appended to a small table there, so readers see either the old or the new bundle.
+    """
+    entry = spark.createDataFrame([(bundle.path,)], "path string").withColumn("promoted_at", F.current_timestamp())
+    entry.coalesce(1).write.mode("append").parquet(f"{registry}/promotions")
+
+
+def promoted_bundle(spark: SparkSession, registry: str) -> Bundle | None:
+    """The bundle promoted last in ``registry``, or None."""
+    if not path_exists(spark, f"{registry}/promotions"):
+        return None
+    last = spark.read.parquet(f"{registry}/promotions").agg(F.max_by("path", "promoted_at").alias("path")).first()
+    return load_bundle(spark, last.path) if last.path else None

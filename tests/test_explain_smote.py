@@ -26,7 +26,7 @@ def test_exact_knn_matches_brute_force_with_ties(spark):
     pts[5] = pts[6]  # a repeated point at distance 0
     rows = [(int(i * 3 + 1), [float(v) for v in p]) for i, p in enumerate(pts)]
     # tiny blocks force several broadcast rounds and the cross-block merge
-    got = exact_knn(_points(spark, rows), "id", "x", k=3, block_bytes=8 * 3 * 7).collect()
+    got = exact_knn(_points(spark, rows), "id", "x", k=3, group_bytes=8 * 3 * 7).collect()
     got = {(r["base_id"], r["rank"]): (r["neighbour_id"], r["dist"]) for r in got}
     ids = np.array([r[0] for r in rows])
     for i, (qid, q) in enumerate(rows):
