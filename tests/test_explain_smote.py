@@ -110,6 +110,16 @@ def test_tree_shapley_matches_coalition_enumeration(spark):
                         gain = _expected(tn, root, row, set(s) | {i}) - _expected(tn, root, row, set(s))
                         want[i] += 2.0 * weights[t] * w * gain
         assert np.allclose(got, want, atol=1e-9)
+    assert np.allclose(xp.shap_matrix(probe, tables, xp.pattern_tables(tables)), phi, rtol=0, atol=1e-12)
+
+
+def test_deep_trees_get_no_pattern_tables(monkeypatch):
+    shape = (2, 4, 3)
+    empty = np.zeros(shape)
+    tables = xp.TreeTables(-np.ones(shape, dtype=int), empty, empty, empty + 1, np.zeros(shape[:2]), 0.0, 2.0, 5)
+    assert not xp.shap_matrix(np.ones((3, 5)), tables, xp.pattern_tables(tables)).any()  # trees that never split
+    monkeypatch.setattr(xp, "PATTERN_BYTES", 2 * 4 * 3 * 8 * 8 - 1)
+    assert xp.pattern_tables(tables) is None
 
 
 def test_first_trees_equal_a_shorter_fit(spark):
