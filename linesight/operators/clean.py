@@ -25,6 +25,7 @@ from linesight.functions.columns import (
 )
 from linesight.functions.ranges import PARTS, in_ranges
 from linesight.operators.profile import column_missing
+from linesight.operators.sampling import first_rows_by_id
 from linesight.schema import ID_COL, LABEL_COL, sensor_columns
 from linesight.session import cut_lineage
 
@@ -77,7 +78,7 @@ def clean_extract(
     if strict.limit(min_rows).count() >= min_rows:
         kept, strategy, rows = sensors, "strict", strict
     else:
-        sample = df.orderBy(id_col).limit(sample_rows)
+        sample = first_rows_by_id(df, sample_rows, id_col)
         kept = keep_by_missing(sensor_missing_rates(sample, sensors), max_missing)
         strategy, rows = "fallback", df.where(complete(kept))
     table = rows.selectExpr(q(id_col), *[nan_null_sql(c) for c in kept])

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from linesight.schema import ID_COL, LABEL_COL
 
 SEED = 42
+RANGE_BITS = 10
 
 
 def draw_key(seed: int, salt: str = "", id_col: str = ID_COL) -> Column:
@@ -32,20 +33,44 @@ def draw_key(seed: int, salt: str = "", id_col: str = ID_COL) -> Column:
     return F.md5(F.concat(F.lit(prefix), F.col(id_col).cast("string")))
 
 
+def nth_smallest(ids: DataFrame, n: int) -> tuple[int, int]:
+    """The n-th smallest value of the column ``id`` (repeats counted) and the number of smaller rows.
+
+    Counts rows by the leading bits of the identifier, then by further bits within the
+    range that holds the n-th row, so no task ever gathers or sorts identifiers.  There
+    must be at least n rows, none of them null.
+    """
+    low, high = ids.agg(F.min("id"), F.max("id")).first()
+    shift, smaller = max((high - low).bit_length() - RANGE_BITS, 0), 0
+    while True:
+        # A range is all identifiers that agree down to bit ``shift``; there are at most 2^RANGE_BITS + 1.
+        ranges = ids.where(F.col("id").between(low, high)).groupBy(F.shiftright("id", shift).alias("range")).count()
+        for found, rows in sorted(ranges.collect()):
+            if smaller + rows >= n:
+                break
+            smaller += rows
+        if shift == 0:
+            return found, smaller
+        low, high = max(low, found << shift), min(high, ((found + 1) << shift) - 1)
+        shift = max(shift - RANGE_BITS, 0)
+
+
 def first_rows_by_id(df: DataFrame, n: int, id_col: str = ID_COL) -> DataFrame:
-    """The n rows with the smallest id (repeated rows count each time).
+    """The n rows with the smallest integer id (repeated rows count each time), in no fixed order.
 
-    Only ids travel to one task (the top n of a single column); the wide
-    rows are then selected by a filter on the cutoff id.
+    Counts over the id column find the n-th id; the wide rows are then selected by a
+    filter on it.  Rows without an id come last.
     """
-    top = df.select(id_col).orderBy(id_col).limit(n)
-    cut = top.agg(F.max(id_col).alias("cut"), F.count("*").alias("taken")).first()
-    if cut["cut"] is None:
+    ids = df.select(F.col(id_col).cast("long").alias("id"))
+    rows, named = ids.agg(F.count("*"), F.count("id")).first()
+    if rows <= n:
+        return df
+    if n <= 0:
         return df.limit(0)
-    below = df.where(F.col(id_col) < cut["cut"])
-    n_below = top.where(F.col(id_col) < cut["cut"]).count()
-    at = df.where(F.col(id_col) == cut["cut"]).limit(n - n_below)
-    return below.unionByName(at)
+    if named <= n:
+        return df.where(F.col(id_col).isNotNull()).unionByName(df.where(F.col(id_col).isNull()).limit(n - named))
+    cut, smaller = nth_smallest(ids.where("id IS NOT NULL"), n)
+    return df.where(F.col(id_col) < cut).unionByName(df.where(F.col(id_col) == cut).limit(n - smaller))
 
 
 def ranked(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from linesight.functions.columns import long_values
 from linesight.operators import clean, correlate, profile
+from linesight.operators.sampling import first_rows_by_id
 from linesight.schema import ID_COL, LABEL_COL, sensor_columns
 from linesight.session import cut_lineage, run_folder
 from linesight.sources.tables import MEASUREMENTS, NEW_MEASUREMENTS, read_table
@@ -203,7 +204,7 @@ def scan_head_parts(spark: SparkSession, folder: str, n: int = 5000) -> DataFram
     """The n rows with the smallest id, and whether the table held more."""
     df = _measurements(spark, folder).select(ID_COL, LABEL_COL)
     more = df.limit(n + 1).count() > n
-    return df.orderBy(ID_COL).limit(n).select(ID_COL, LABEL_COL, F.lit(more).alias("truncated"))
+    return first_rows_by_id(df, n).orderBy(ID_COL).withColumn("truncated", F.lit(more))
 
 
 def scan_selected_columns(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:

@@ -96,6 +96,15 @@ def test_first_rows_by_id_counts_repeats(spark):
     assert sorted(r.id for r in smp.first_rows_by_id(df, 2).collect()) == [1, 2]
 
 
+def test_first_rows_by_id_over_wide_id_ranges(spark):
+    ids = [-(2**63), -7, -7, 0, 5, 6, 2**40, 2**40 + 1, 2**40 + 1, 2**63 - 1, None, None]
+    df = spark.createDataFrame([(i,) for i in ids], "id long").repartition(3)
+    for n in (0, 1, 3, 6, 8, 10, 11, 12, 20):
+        got = [r.id for r in smp.first_rows_by_id(df, n).collect()]
+        assert sorted(got, key=lambda i: (i is None, i or 0)) == ids[:n]
+    assert smp.first_rows_by_id(df.limit(0), 3).count() == 0
+
+
 def test_sparse_feature_set_agrees_with_column_rates(spark, sf001):
     from linesight.plans import profiling
 
