@@ -17,7 +17,7 @@ from linesight.session import cut_lineage
 from linesight.sources.tables import read_table
 
 COPIES_PER_SLICE = 10_000
-MOST_SLICED_TEXTS = 10_000
+MOST_SLICED_TEXTS = 100_000
 KEY_CHARACTERS = 16
 
 
@@ -62,7 +62,8 @@ def exact_duplicates(
         .agg(best("near_id").alias("all_id"), F.count("*").alias("all_size"))
     )
     keep_id = F.coalesce("all_id", "near_id")
-    return found.join(whole, "digest", "left").select(
+    # Only sliced texts are in ``whole``, and their number is bounded as above.
+    return found.join(F.broadcast(whole), "digest", "left").select(
         "doc_id",
         keep_id.alias("keep_id"),
         F.coalesce("all_size", "near_size").alias("group_size"),
