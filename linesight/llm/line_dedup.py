@@ -1,8 +1,9 @@
 """Remove boilerplate lines: those that appear on many different sites.
 
-A HyperLogLog sketch per line estimates on how many sites the line appears; sketches of
-parts of the table merge without moving the lines themselves.  Estimates near the
-threshold are replaced by exact counts, so sketch error never decides.
+A HyperLogLog sketch per line estimates on how many sites the line appears.  Every task
+sketches the lines it reads, and only these sketches move and merge, so a line in a third
+of all documents costs one small row per task.  Only lines whose estimate is near the
+threshold are read again and counted exactly, so sketch error never decides.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from linesight.sources.tables import read_table
 SKETCH_BITS = 9
 #: Six times the relative standard error of a sketch with 2^SKETCH_BITS registers.
 SKETCH_ERROR = 6 * 1.04 / 2 ** (SKETCH_BITS / 2)
+#: Into how many parts the occurrences of one line are spread when they are counted exactly.
 PARTS = 16
 
 
@@ -30,27 +32,19 @@ def spread_lines(spark: SparkSession, docs: DataFrame, sites: int, text: str = "
 
     Documents without a site count as one site together.
     """
-    lines = docs.select(
-        F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"),
-        F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n")).alias("body"),
-    )
-    keyed = lines.select("site", line_key(F.col("body")).alias("line")).where("line IS NOT NULL")
-
-    # A line on many sites occurs at least as often; counting first spares most lines a sketch.
-    seen = keyed.groupBy("line", "site").agg(F.count("*").alias("n"))
-    seen = cut_lineage(spark, seen, "line_sites")
-    common = seen.groupBy("line").agg(F.sum("n").alias("n")).where(F.col("n") >= sites).select("line")
-    frequent = seen.join(common, "line", "left_semi")
-
-    part = F.pmod(F.xxhash64("site"), F.lit(PARTS)).alias("part")
-    sketches = frequent.groupBy("line", part).agg(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)).alias("sketch"))
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    spread = cut_lineage(spark, sketches.groupBy("line").agg(estimate.alias("estimate")), "line_spread")
-
-    near = spread.where(F.col("estimate").between(sites * (1 - SKETCH_ERROR), sites * (1 + SKETCH_ERROR)))
-    exact = seen.join(near, "line", "left_semi").groupBy("line").agg(F.count_distinct("site").alias("exact"))
-    sure = spread.where(F.col("estimate") > sites * (1 + SKETCH_ERROR)).select("line")
-    return sure.union(exact.where(F.col("exact") >= sites).select("line"))
+    body = F.explode(F.split(F.coalesce(F.col(text), F.lit("")), "\n"))
+    part = F.pmod(F.xxhash64(text), F.lit(PARTS))
+    lines = docs.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), part.alias("part"), body.alias("body"))
+    keyed = lines.select("site", "part", line_key(F.col("body")).alias("line")).where("line IS NOT NULL")
+
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)))
+    spread = keyed.groupBy("line").agg(estimate.alias("estimate")).where(F.col("estimate") >= sites * (1 - SKETCH_ERROR))
+    spread = cut_lineage(spark, spread, "line_spread")
+
+    is_near = F.col("estimate") <= sites * (1 + SKETCH_ERROR)
+    near = spread.where(is_near).select("line", F.explode(F.expr(f"sequence(0L, {PARTS - 1}L)")).alias("part"))
+    exact = keyed.join(near, ["line", "part"], "left_semi").groupBy("line").agg(F.count_distinct("site").alias("exact"))
+    return spread.where(~is_near).select("line").union(exact.where(F.col("exact") >= sites).select("line"))
 
 
 def without_spread_lines(
