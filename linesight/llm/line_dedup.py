@@ -23,7 +23,7 @@ PARTS = 16
 
 def line_key(line: Column) -> Column:
     """Lines count as equal up to surrounding white space; blank lines have no key."""
-    body = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    body = F.btrim(line, F.lit(" \t\n\v\f\r"))
     return F.when(body != "", F.xxhash64(body))
 
 
