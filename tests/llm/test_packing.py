@@ -59,6 +59,13 @@ def test_pieces_restore_documents(spark, tokenizer, sentences):
     assert packing.pack(docs.limit(0), bpe.rank_file()).count() == 0
 
 
+def test_repeated_rows_are_each_packed(spark):
+    docs = spark.createDataFrame([(7, "one two"), (7, "one two"), (8, "one two")], "doc_id long, text string").coalesce(1)
+    got = packing.pack(docs, bpe.rank_file()).collect()
+    assert sorted(r.doc_id for r in got) == [7, 7, 8]
+    assert len({(r.sequence_id, r.offset) for r in got}) == 3 and len({bytes(r.ids) for r in got}) == 1
+
+
 def test_level_choice_is_the_least_sum_of_squares(monkeypatch):
     monkeypatch.setattr(packing, "OPEN_SEQUENCES", 30)
     rng, packer, width = random.Random(1), packing.Packer(16), 16

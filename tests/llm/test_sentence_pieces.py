@@ -33,3 +33,4 @@ def test_decoding_columns(spark):
     docs = spark.createDataFrame([(1, "été  ok"), (2, None), (3, "")], "doc_id long, text string")
     got = docs.select("doc_id", sp.decode(sp.encode(docs.text, model)["piece_ids"], model).alias("back")).collect()
     assert {r.doc_id: r.back for r in got} == {1: "été  ok", 2: "", 3: ""}
+    assert docs.limit(0).select(sp.encode(docs.text, model).alias("ids")).collect() == []

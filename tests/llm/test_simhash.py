@@ -64,3 +64,9 @@ def test_documents_match_brute_force(spark, sentences):
     assert {r.doc_id: r.fingerprint for r in got} == {i: f"{b:016x}" for i, b in bits.items()}
     assert {r.doc_id: r.component_id for r in got} == plain_components(bits)
     assert simhash.near_duplicates(spark, docs.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_each_returned(spark):
+    rows = [(7, "one two three four"), (7, "one two three four"), (3, "One two three FOUR")]
+    got = simhash.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.component_id) for r in got) == [(3, 3), (7, 3), (7, 3)]

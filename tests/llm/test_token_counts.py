@@ -33,6 +33,7 @@ def test_masking(spark):
     ranks, text = bpe.rank_file(), F.coalesce("text", F.lit(""))
     counts = token_counts.recount(text, token_counts.count_tokens(text, ranks), token_counts.masks(text), ranks)
     got = {r.doc_id: r.c for r in docs.select("doc_id", counts.alias("c")).collect()}
+    assert docs.limit(0).select(counts.alias("c")).collect() == []
     encoding = bpe.load(ranks)
     assert got[2].text == "write to <email> or call <number>." and got[2].n_edits == 2
     for i, t in enumerate(texts):
