@@ -59,7 +59,10 @@ def render(turns: Column) -> Column:
 
 
 def format_conversations(spark: SparkSession, turns: DataFrame) -> DataFrame:
-    """``conv_id, n_turns, text`` of every conversation in ``turns (conv_id, turn, role, text)`` that no other continues."""
+    """``conv_id, n_turns, text`` of every conversation in ``turns (conv_id, turn, role, text)`` that no other continues.
+
+    Turns without a conv_id belong to no conversation and are left out.
+    """
     stored = cut_lineage(spark, gathered(turns.where("conv_id IS NOT NULL")), "conversations")
     longest = longest_conversations(spark, stored)
     return longest.select("conv_id", F.size("turns").alias("n_turns"), render(F.col("turns")).alias("text"))

@@ -49,7 +49,11 @@ def split_http(block: bytes) -> tuple[bytes, bytes]:
 
 
 def arc_records(stream: io.BufferedIOBase, name: str) -> Iterator[tuple]:
-    """The records of one ARC file, in the order of ``ARC_SCHEMA``; ``name`` and position give the identifier."""
+    """The records of one ARC file, in the order of ``ARC_SCHEMA``; ``name`` and position give the identifier.
+
+    A header that lacks a field, names an unknown version or states no numeric length is an
+    error: without the length, the next record cannot be found.
+    """
     fields, position = ARC_FIELDS[b"1"], 0
     while line := stream.readline():
         if not line.strip():
