@@ -160,16 +160,15 @@ def mark_revisits(spark: SparkSession, records: DataFrame, priority: Column) ->
     """``records`` with ``refers_to``: the identifier of the record that keeps an equal payload, else null.
 
     Of responses with equal payloads of at least ``LEAST_REVISIT_BYTES`` the one with the
-    largest ``priority`` keeps its payload.  Only digests are grouped; payloads that are
-    not repeated take no part.
+    largest ``priority`` keeps its payload.  Only digests are grouped; whole records meet
+    their revisits by identifier, so that copies of a common page spread over all tasks.
     """
     large = (F.col("type") == "response") & (F.octet_length("payload") >= LEAST_REVISIT_BYTES)
-    slim = records.where(large).select("payload_sha1", F.struct(priority.alias("priority"), "record_id").alias("copy"))
-    groups = slim.groupBy("payload_sha1").agg(F.max("copy").alias("kept"), F.count("*").alias("copies")).where("copies > 1")
-    groups = cut_lineage(spark, groups.select("payload_sha1", F.col("kept.record_id").alias("kept_id")), "revisits")
-    marked = records.join(groups, "payload_sha1", "left")
-    refers = F.when(large & (F.col("kept_id") != F.col("record_id")), F.col("kept_id"))
-    return marked.withColumn("refers_to", refers).drop("kept_id")
+    slim = cut_lineage(spark, records.where(large).select("payload_sha1", "record_id", priority.alias("priority")), "digests")
+    groups = slim.groupBy("payload_sha1").agg(F.max(F.struct("priority", "record_id")).alias("kept"), F.count("*").alias("copies"))
+    kept = groups.where("copies > 1").select("payload_sha1", F.col("kept.record_id").alias("refers_to"))
+    revisits = slim.join(kept, "payload_sha1").where("record_id <> refers_to").select("record_id", "refers_to")
+    return records.join(revisits, "record_id", "left")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
