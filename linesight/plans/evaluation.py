@@ -205,7 +205,7 @@ def final_report(spark: SparkSession, folder: str, out: str | None = None) -> Da
     """Write the nested JSON report and return its flat rows (read back from the written report)."""
     out = out or run_folder(spark, "final_report")
     nested = nested_report(final_report_rows(spark, folder))
-    nested.coalesce(1).write.mode("overwrite").json(out)
+    nested.coalesce(1).write.json(out)
     back = spark.read.schema(nested.schema).json(out)
     return back.select(
         "model_version",

@@ -93,7 +93,7 @@ def sparse_feature_set(spark: SparkSession, folder: str, out: str | None = None,
     ).where(F.col("missing_ratio") <= 0.9)
     kept = [r.column for r in rates.orderBy("position").select("column").collect()]
     table = sentinel_filled(full.select(ID_COL, *kept, "response"), kept)
-    table.write.mode("overwrite").parquet(out or run_folder(spark, "sparse_feature_set"))
+    table.write.parquet(out or run_folder(spark, "sparse_feature_set"))
     dset = set(derived)
     return rates.select(
         F.lower("column").alias("column"), "missing_ratio", F.col("column").isin(list(dset)).alias("derived")

@@ -25,7 +25,7 @@ from linesight.operators import train as tr
 from linesight.operators.clean import conform_to
 from linesight.schema import ID_COL, LABEL_COL
 from linesight.session import cut_lineage, run_folder, stable_folder
-from linesight.sources.bundle import Bundle, bundle_exists, load_bundle, save_bundle
+from linesight.sources.bundle import Bundle, promote, promoted_bundle, save_bundle
 from linesight.sources.tables import MEASUREMENTS, NEW_MEASUREMENTS, read_table, table_path
 
 PRODUCTION = dict(trees=200, depth=6, rate=0.05, min_child=3, subsample=0.8, colsample=0.8)
@@ -131,15 +131,25 @@ def train_production(spark: SparkSession, folder: str, out: str | None = None) -
 _BUNDLES: dict[str, Bundle] = {}
 
 
+def production_registry(spark: SparkSession, folder: str) -> str:
+    """The folder that records the production bundles of this data folder and data version."""
+    return stable_folder(spark, "bundles", "production", data_version(spark, folder, [MEASUREMENTS, NEW_MEASUREMENTS]))
+
+
 def production_bundle(spark: SparkSession, folder: str) -> Bundle:
     """The production bundle for this data folder, trained once and reloaded afterwards."""
-    key = data_version(spark, folder, [MEASUREMENTS, NEW_MEASUREMENTS])
-    path = stable_folder(spark, "bundles", "production", key)
-    if path in _BUNDLES and _BUNDLES[path].path == path:
-        return _BUNDLES[path]
-    bundle = load_bundle(spark, path) if bundle_exists(spark, path) else train_production(spark, folder, path).bundle
-    _BUNDLES[path] = bundle
-    return bundle
+    registry = production_registry(spark, folder)
+    if registry not in _BUNDLES:
+        _BUNDLES[registry] = promoted_bundle(spark, registry) or renew_production(spark, folder, registry).bundle
+    return _BUNDLES[registry]
+
+
+def renew_production(spark: SparkSession, folder: str, registry: str) -> Fitted:
+    """Train the production model into a new folder and make it the registry's production bundle."""
+    fitted = train_production(spark, folder)
+    promote(spark, registry, fitted.bundle)
+    _BUNDLES[registry] = fitted.bundle
+    return fitted
 
 
 def score_with(bundle: Bundle, df: DataFrame, keys: list[str], absent: str = "NULL") -> DataFrame:
@@ -150,10 +160,7 @@ def score_with(bundle: Bundle, df: DataFrame, keys: list[str], absent: str = "NU
 
 def train_production_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train the production model, save its bundle, return hold-out predictions at threshold 0.35."""
-    key = data_version(spark, folder, [MEASUREMENTS, NEW_MEASUREMENTS])
-    path = stable_folder(spark, "bundles", "production", key)
-    fitted = train_production(spark, folder, path)
-    _BUNDLES[path] = fitted.bundle
+    fitted = renew_production(spark, folder, production_registry(spark, folder))
     return fitted.predictions.select(
         ID_COL, LABEL_COL, "probability", (F.col("probability") >= 0.35).cast("int").alias("prediction")
     )

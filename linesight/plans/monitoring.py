@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linesight.functions.columns import double_array_sql, utc_day
+from linesight.functions.ranges import in_ranges
 from linesight.operators import evaluate as ev
 from linesight.operators.sampling import ranked
 from linesight.schema import ID_COL, LABEL_COL, sensor_catalog
+from linesight.session import cut_lineage
 from linesight.sources.tables import MEASUREMENTS, NEW_MEASUREMENTS, SCORES, TIMES, read_table
 
 GRID = [k / 100 for k in range(10, 90, 5)]
@@ -127,16 +129,19 @@ def blend_models(spark: SparkSession, folder: str, production: str = PRODUCTION_
 def score_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """Per arrival day and candidate watermark window, how many new parts would come too late and by how much.
 
-    The latest production time seen so far is found within each arrival hour and carried
-    over from earlier hours, so no task sorts the whole table.
+    Each arrival time becomes one row with its latest production time.  These are cut into
+    ranges of about equal size, so a bulk load under one time stamp counts as a single row
+    and no task orders the whole table.
     """
     parts = read_table(spark, folder, NEW_MEASUREMENTS).select(ID_COL, "measured_at", "loaded_at").where("measured_at IS NOT NULL")
-    parts = parts.dropDuplicates([ID_COL]).withColumn("hour", F.date_trunc("hour", "loaded_at"))
-    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
-    hours = parts.groupBy("hour").agg(F.max("measured_at").alias("latest"))
-    hours = hours.select("hour", F.max("latest").over(earlier).alias("before"))
-    so_far = F.max("measured_at").over(Window.partitionBy("hour").orderBy("loaded_at"))
-    marked = parts.withColumn("within", so_far).join(hours, "hour")
+    parts = parts.dropDuplicates([ID_COL])
+    times = parts.groupBy("loaded_at").agg(F.max("measured_at").alias("latest"))
+    times = cut_lineage(spark, times.select("*", F.unix_micros("loaded_at").alias("at"), F.lit(0).alias("all")), "arrival_times")
+    placed = in_ranges(times, ["all"], "at")
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = placed.groupBy("_range").agg(F.max("latest").alias("latest")).select("_range", F.max("latest").over(earlier).alias("before"))
+    within = F.max("latest").over(Window.partitionBy("_range").orderBy("at")).alias("within")
+    marked = parts.join(placed.select("_range", "loaded_at", within).join(ranges, "_range"), "loaded_at")
     lag = (F.unix_micros(F.greatest("within", "before")) - F.unix_micros("measured_at")) / 1e6
     windows = F.explode(F.array(*map(F.lit, WATERMARK_HOURS))).alias("window_hours")
     each = marked.select(utc_day("loaded_at").alias("day"), lag.alias("lag"), windows)

@@ -161,7 +161,7 @@ def union_export_batches(spark: SparkSession, folder: str, out: str | None = Non
     kept = _half_missing_sensors(df)
     ok = clean.complete(kept)
     out = out or run_folder(spark, "union_export_batches")
-    df.where(ok).select(ID_COL, "batch_file", *kept, LABEL_COL).write.mode("overwrite").parquet(out)
+    df.where(ok).select(ID_COL, "batch_file", *kept, LABEL_COL).write.parquet(out)
     return df.groupBy("batch_file").agg(F.count("*").alias("rows_in"), F.count_if(ok).alias("rows_kept"))
 
 
@@ -169,7 +169,7 @@ def fill_sentinel(spark: SparkSession, folder: str, out: str | None = None) -> D
     """Replace missing and infinite sensor cells with -999, write the table, count replacements."""
     df = _measurements(spark, folder)
     sensors = sensor_columns(df)
-    clean.sentinel_filled(df, sensors).write.mode("overwrite").parquet(out or run_folder(spark, "fill_sentinel"))
+    clean.sentinel_filled(df, sensors).write.parquet(out or run_folder(spark, "fill_sentinel"))
     return clean.sentinel_report(df, sensors)
 
 
@@ -188,7 +188,7 @@ def fill_median(spark: SparkSession, folder: str, out: str | None = None) -> Dat
     )
     medians = {r.feature: r.median for r in result.select("feature", "median").collect()}
     filled = clean.median_filled(df.select(ID_COL, *kept, LABEL_COL), medians)
-    filled.write.mode("overwrite").parquet(out or run_folder(spark, "fill_median"))
+    filled.write.parquet(out or run_folder(spark, "fill_median"))
     return result
 
 
@@ -238,8 +238,8 @@ def clean_extract_new_parts(spark: SparkSession, folder: str, out: str | None =
     df = read_table(spark, folder, NEW_MEASUREMENTS)
     res = clean.clean_extract(df, min_rows=100, max_missing=0.5, sample_rows=5000)
     out = out or run_folder(spark, "clean_extract_new_parts")
-    res.table.write.mode("overwrite").parquet(f"{out}/table")
-    spark.createDataFrame([(res.strategy, s) for s in res.sensors] or [(res.strategy, None)], "strategy string, sensor string").coalesce(1).write.mode("overwrite").json(f"{out}/sensors")
+    res.table.write.parquet(f"{out}/table")
+    spark.createDataFrame([(res.strategy, s) for s in res.sensors] or [(res.strategy, None)], "strategy string, sensor string").coalesce(1).write.json(f"{out}/sensors")
     kept = spark.read.parquet(f"{out}/table")
     return df.agg(F.count("*").alias("rows_in")).select(
         F.lit(res.strategy).alias("strategy"),
@@ -261,7 +261,7 @@ def conform_training_parts(spark: SparkSession, folder: str, out: str | None = N
     sensors = clean_sensor_list(spark, folder)
     present, table = clean.conform_to(df, sensors)
     out = out or run_folder(spark, "conform_training_parts")
-    table.write.mode("overwrite").parquet(out)
+    table.write.parquet(out)
     kept = spark.read.parquet(out)
     stats = kept.agg(
         F.count("*").alias("rows_kept"),

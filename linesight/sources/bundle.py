@@ -43,16 +43,13 @@ class Bundle:
 
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> Bundle:
-    bundle.model.write().overwrite().save(f"{path}/model")
+    """Write a bundle to ``path``, which must not hold one yet."""
+    bundle.model.write().save(f"{path}/model")
     text = json.dumps(bundle.manifest, sort_keys=True, default=float)
-    spark.createDataFrame([(text,)], "manifest string").coalesce(1).write.mode("overwrite").text(f"{path}/manifest")
+    spark.createDataFrame([(text,)], "manifest string").coalesce(1).write.text(f"{path}/manifest")
     return Bundle(bundle.model, bundle.manifest, path)
 
 
-def bundle_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/manifest/_SUCCESS") and path_exists(spark, f"{path}/model")
-
-
 def load_bundle(spark: SparkSession, path: str) -> Bundle:
     if not path_exists(spark, f"{path}/model"):
         raise FileNotFoundError(f"no model bundle at {path}")

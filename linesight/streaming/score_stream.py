@@ -81,15 +81,15 @@ def count_alarms(bundle, parts: DataFrame, out: str, available_now: bool = True)
     """Keep parts and alarms per production day (UTC) up to date under ``out`` while ``parts`` stream in.
 
     The stream's state holds the identifiers that it has seen and one row per day, so a part counts
-    once, in the day it was made, however often and late it arrives.  Each micro-batch writes
-    the few daily counts anew under its own number, which a replay after a failure overwrites.
+    once, in the day it was made, however often and late it arrives.  Each micro-batch appends
+    the few daily counts under its own number; a replay after a failure appends equal ones.
     """
     scored = scored_stream(bundle, parts, "measured_at").dropDuplicates([ID_COL])
     days = scored.groupBy(utc_day("measured_at").alias("day"))
     counts = days.agg(F.count("*").alias("n_parts"), F.sum("prediction").alias("n_alarms"))
 
     def keep(batch: DataFrame, number: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(f"{out}/days/batch={number}")
+        batch.withColumn("batch", F.lit(number).cast("long")).coalesce(1).write.mode("append").parquet(f"{out}/days")
 
     writer = counts.writeStream.outputMode("complete").option("checkpointLocation", f"{out}/checkpoint").foreachBatch(keep)
     return _started(writer, available_now)
@@ -100,5 +100,5 @@ def daily_alarms(spark: SparkSession, out: str) -> DataFrame:
     schema = "day date, n_parts long, n_alarms long, batch long"
     written = path_exists(spark, f"{out}/days")
     batches = spark.read.schema(schema).parquet(f"{out}/days") if written else spark.createDataFrame([], schema)
-    latest = batches.join(F.broadcast(batches.agg(F.max("batch").alias("batch"))), "batch")
+    latest = batches.join(F.broadcast(batches.agg(F.max("batch").alias("batch"))), "batch").distinct()
     return latest.select("day", "n_parts", "n_alarms", (F.col("n_alarms") / F.col("n_parts")).alias("alarm_rate"))
