@@ -168,7 +168,8 @@ def mark_revisits(spark: SparkSession, records: DataFrame, priority: Column) ->
     groups = slim.groupBy("payload_sha1").agg(F.max(F.struct("priority", "record_id")).alias("kept"), F.count("*").alias("copies"))
     kept = groups.where("copies > 1").select("payload_sha1", F.col("kept.record_id").alias("refers_to"))
     revisits = slim.join(kept, "payload_sha1").where("record_id <> refers_to").select("record_id", "refers_to")
-    return records.join(revisits, "record_id", "left")
+    # Stored, the revisits have a known size: while it is small, Spark need not move the payloads.
+    return records.join(cut_lineage(spark, revisits, "revisits"), "record_id", "left")
 
 
 def write_warc(records: DataFrame, path: str) -> None:
