@@ -172,9 +172,15 @@ def mark_revisits(spark: SparkSession, records: DataFrame, priority: Column) ->
     return records.join(cut_lineage(spark, revisits, "revisits"), "record_id", "left")
 
 
+def base32(hexadecimal: str) -> Column:
+    """A column of 40 hexadecimal digits in base 32, as archives state digests: 10 digits give 8."""
+    tens = [F.conv(F.substring(hexadecimal, start, 10), 16, 32) for start in (1, 11, 21, 31)]
+    digits = F.concat(*[F.lpad(ten, 8, "0") for ten in tens])
+    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+
+
 def write_warc(records: DataFrame, path: str) -> None:
     """Write records of ``mark_revisits`` as packed WARC files; ``path`` must not exist yet."""
-    digest = F.udf(lambda sha1: "sha1:" + base64.b32encode(bytes.fromhex(sha1)).decode(), "string")("payload_sha1")
     revisit = F.col("refers_to").isNotNull()
     block = F.when(revisit, F.col("http_header")).otherwise(F.concat("http_header", "payload"))
     content = F.when(F.octet_length("http_header") > 0, "application/http;msgtype=response").otherwise(F.col("mime"))
@@ -184,7 +190,7 @@ def write_warc(records: DataFrame, path: str) -> None:
         "WARC-Date": F.col("date"),
         "WARC-Target-URI": F.when(F.col("type") != "warcinfo", F.col("url")),
         "WARC-IP-Address": F.when(F.col("type") != "warcinfo", F.col("ip")),
-        "WARC-Payload-Digest": digest,
+        "WARC-Payload-Digest": F.concat(F.lit("sha1:"), base32("payload_sha1")),
         "WARC-Refers-To": F.col("refers_to"),
         "WARC-Profile": F.when(revisit, "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"),
         "Content-Type": content,

@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import io
@@ -54,3 +55,9 @@ def test_conversion_keeps_every_payload_once(spark, tmp_path):
     for i, body in enumerate(bodies):
         assert got[i].payload_sha1 == hashlib.sha1(body).hexdigest()
         assert i == 0 or got[i].payload == body
+
+
+def test_digests_in_base_32(spark):
+    digests = [hashlib.sha1(bytes([i])).hexdigest() for i in range(50)] + ["0" * 40, "f" * 40]
+    got = spark.createDataFrame([(d,) for d in digests], "d string").select("d", wa.base32("d").alias("b")).collect()
+    assert all(r.b == base64.b32encode(bytes.fromhex(r.d)).decode() for r in got) and len(got) == 52
