@@ -43,10 +43,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    root = tempfile.mkdtemp(prefix="linesight-")
-    sc.setCheckpointDir(root)
-    spark.conf.set("spark.checkpoint.dir", root)
-    return root
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="linesight-"))
+    return sc.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
