@@ -71,6 +71,14 @@ def test_equal_data_gives_an_equal_model(spark, folder):
     assert all(0 <= r["probability"] <= 1 for r in first) and _auc(first) > 0.7
 
 
+def test_many_tasks_share_a_fit():
+    assert tr.fit_partitions(2_000, 117) == 1
+    assert tr.fit_partitions(200_000, 117) >= 8
+    for rows in (10**5, 10**6, 10**7):
+        assert rows * 968 * 8 / tr.fit_partitions(rows, 968) <= tr.PARTITION_BYTES
+    assert tr.fit_partitions(10**6, 968) <= tr.SPREAD_OVER
+
+
 def test_early_stopping_scores_each_round_once(spark, folder):
     parts = read_table(spark, folder, "part_measurements")
     recipe = tr.Recipe(sensors=SENSORS, fill_value=-999.0, fill_infinite=True)
