@@ -52,6 +52,21 @@ def test_trees_match_plain_growth(monkeypatch):
             assert np.allclose(after_five, plain_margins(bins, label, weight, fit, 5))
 
 
+def test_sums_skip_the_commonest_bin(monkeypatch):
+    rng = np.random.default_rng(6)
+    bins = np.where(rng.random((90, 4)) < 0.7, [0, 3, 31, 7], rng.integers(0, search.BINS, (90, 4))).astype(np.uint8)
+    rows, value = np.flatnonzero(rng.random(90) < 0.6), rng.normal(size=90)
+    node = rng.integers(0, 3, len(rows))
+    plain = np.zeros((3, 4, search.BINS))
+    for r, k in zip(rows, node):
+        plain[k, range(4), bins[r]] += value[r]
+    for at_once in (4_000_000, 40):
+        monkeypatch.setattr(search, "CELLS_AT_ONCE", at_once)
+        cells = search.Cells(bins)
+        assert len(cells.codes) < 0.5 * bins.size
+        assert np.allclose(cells.sums(rows, node, 3, [value])[0], plain)
+
+
 def test_every_fit_scores_its_own_fold(spark):
     rows = spark.range(90).select(
         "id", (F.col("id") % 5 == 0).cast("int").alias("response"), (F.col("id") % 3).cast("int").alias("fold"),
