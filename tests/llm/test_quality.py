@@ -97,6 +97,11 @@ def test_windows_leave_out_neighbouring_words():
     assert owner.tolist() == [0, 0, 0, 1, 1]
 
 
+def test_limits_take_texts_without_words(spark):
+    rows = spark.createDataFrame([((0, 1.2), 1.0, 2.0, 0.1), ((100, 1.5), 1.0, 2.0, 0.1)], "rated struct<n_words: long, surprise: double>, low double, high double, spread double")
+    assert [r.kept for r in rows.select(quality.within_limits().alias("kept")).collect()] == [True, True]
+
+
 def test_verdicts_on_odd_rows(spark, sentences):
     good = [(i, sentences(60, i), "en", 1) for i in range(40)]
     # Made-up bad texts: too short, repeated, and letters unlike the rest.
