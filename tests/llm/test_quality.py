@@ -102,6 +102,14 @@ def test_limits_take_texts_without_words(spark):
     assert [r.kept for r in rows.select(quality.within_limits().alias("kept")).collect()] == [True, True]
 
 
+def test_long_texts_reach_python_few_at_once(spark, sentences):
+    text = sentences(200, 1)
+    docs = spark.createDataFrame([(k, text * 300, "en") for k in range(60)], "doc_id long, text string, lang string").coalesce(1)
+    quality.rate_documents(spark, docs)
+    batches = docs.mapInArrow(lambda found: (b.select(["doc_id"]).slice(0, 1) for b in found), "doc_id long")
+    assert batches.count() > 2
+
+
 def test_verdicts_on_odd_rows(spark, sentences):
     good = [(i, sentences(60, i), "en", 1) for i in range(40)]
     # Made-up bad texts: too short, repeated, and letters unlike the rest.
