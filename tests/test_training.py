@@ -76,7 +76,7 @@ def test_many_tasks_share_a_fit():
     assert tr.fit_partitions(200_000, 117) >= 8
     for rows in (10**5, 10**6, 10**7):
         assert rows * 968 * 8 / tr.fit_partitions(rows, 968) <= tr.PARTITION_BYTES
-    assert tr.fit_partitions(10**6, 968) <= tr.SPREAD_OVER
+    assert tr.fit_partitions(50_000, 968) <= 4
 
 
 def test_early_stopping_scores_each_round_once(spark, folder):
