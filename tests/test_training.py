@@ -71,6 +71,18 @@ def test_equal_data_gives_an_equal_model(spark, folder):
     assert all(0 <= r["probability"] <= 1 for r in first) and _auc(first) > 0.7
 
 
+@pytest.mark.parametrize("fill, infinite, stats", [("constant", True, None), ("constant", False, "chained"), ("median", True, None), ("median", False, None)])
+def test_vectors_hold_the_features_in_one_array_expression(spark, folder, fill, infinite, stats):
+    parts = read_table(spark, folder, "part_measurements")
+    recipe = tr.Recipe(sensors=SENSORS, stats=stats, fill=fill, fill_value=-9.0, fill_infinite=infinite, medians={SENSORS[1]: 0.25})
+    vectors = tr.recipe_vectors(parts, recipe)
+    wide = tr.assembled(tr.recipe_features(parts, recipe, ["id", "response"]), recipe.features())
+    flat = lambda rows: sorted((r["id"], r["response"], *r["features"].toArray()) for r in rows.collect())
+    assert flat(vectors) == flat(wide)
+    plan = tr.recipe_vectors(parts, tr.Recipe(sensors=SENSORS, fill_infinite=True))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("CASE WHEN") == 1
+
+
 def test_many_tasks_share_a_fit():
     assert tr.fit_partitions(2_000, 117) == 1
     assert tr.fit_partitions(200_000, 117) >= 8
