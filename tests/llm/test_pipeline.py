@@ -42,3 +42,17 @@ def test_repeated_rows_leave_one(spark, sentences):
         got = stage(spark, docs, "unused").collect()
         assert sorted(r.text for r in got) == sorted({t for _, t in rows})
         assert {r.doc_id for r in got} == {*range(20), None}
+
+
+def test_few_dropped_documents_leave_texts_in_place(spark, sentences):
+    # made-up texts, of which one comes twice: its number is sent to the texts, so that no join shuffles them
+    docs = spark.createDataFrame([(k, sentences(12, max(k, 1))) for k in range(3000)], "doc_id long, text string")
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "16k")
+    try:
+        for stage in (corpus_pipeline.without_copies, corpus_pipeline.without_near_copies):
+            got = stage(spark, docs, "unused")
+            assert "SortMergeJoin" not in got._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
